@@ -30,8 +30,7 @@ def distinct_values(batch: DataFrame, columns=DICTIONARY_COLUMNS) -> DataFrame:
 def new_names(batch: DataFrame, column: str, dim: DataFrame) -> DataFrame:
     """Distinct values of ``column`` in the batch that no dictionary row has."""
     values = batch.select(F.col(column).alias("name")).where(F.col("name").isNotNull()).distinct()
-    known = broadcast_if_small(dim.select("name").distinct())
-    return values.join(known, "name", "left_anti")
+    return values.join(dim.select("name"), "name", "left_anti")
 
 
 def assign_ids(names: DataFrame, dim: DataFrame) -> DataFrame:

@@ -38,13 +38,20 @@ def collect_cursor(cursor: DataFrame, value: str) -> dict:
     return {r["numproxy"]: r[value] for r in rows if r["numproxy"] is not None}
 
 
+def watermark_column(marks: dict) -> F.Column:
+    """The proxy's watermark as a literal per-proxy expression (null for a
+    proxy without facts)."""
+    return per_proxy({p: F.lit(w).cast(schemas.DATE_TYPE) for p, w in marks.items()},
+                     lambda w: w, None).cast(schemas.DATE_TYPE)
+
+
 def with_watermark(records: DataFrame, traffic: DataFrame) -> DataFrame:
     """Add each record's proxy watermark (null for a proxy without facts).
 
-    The watermark table has one row per proxy; it is joined by broadcast
-    after its size is checked."""
-    marks = broadcast_if_small(high_watermark(traffic))
-    return records.join(marks, "numproxy", "left")
+    The watermarks (one per proxy) are collected and applied as literals, so
+    the records are neither joined nor shuffled."""
+    marks = collect_cursor(high_watermark(traffic), "watermark")
+    return records.withColumn("watermark", watermark_column(marks))
 
 
 def is_new(date_col="date", mark_col="watermark"):

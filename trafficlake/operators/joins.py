@@ -28,10 +28,11 @@ def per_proxy(bounds: dict, make_condition, otherwise) -> F.Column:
     partition columns prune partitions and the rest are pushed to the scan.
     """
     expr = None
-    for proxy, bound in sorted(bounds.items()):
+    for proxy, bound in sorted(bounds.items(), key=lambda kv: kv[0]):
         cond = make_condition(bound)
         test = F.col("numproxy") == F.lit(proxy)
         expr = F.when(test, cond) if expr is None else expr.when(test, cond)
+    other = otherwise if isinstance(otherwise, F.Column) else F.lit(otherwise)
     if expr is None:
-        return F.lit(otherwise)
-    return expr.otherwise(F.lit(otherwise))
+        return other
+    return expr.otherwise(other)

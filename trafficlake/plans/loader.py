@@ -41,10 +41,13 @@ LATE, NEW = "late", "new"
 COUNT_COLUMNS = ["lines_read", "blank", "rejected", "late", "replayed", "added"]
 
 
-def classify_batch(lines: DataFrame, traffic: DataFrame) -> DataFrame:
+def classify_batch(lines: DataFrame, traffic: DataFrame, marks: dict | None = None) -> DataFrame:
     """``classify_lines`` with accepted lines split into ``late`` (older
-    than the proxy's watermark) and ``new``."""
-    classified = incremental.with_watermark(logs.classify_lines(lines), traffic)
+    than the proxy's watermark) and ``new``.  ``marks`` are the collected
+    watermarks, read from ``traffic`` when not given."""
+    if marks is None:
+        marks = incremental.collect_cursor(incremental.high_watermark(traffic), "watermark")
+    classified = logs.classify_lines(lines).withColumn("watermark", incremental.watermark_column(marks))
     status = F.when(F.col("status") != logs.ACCEPTED, F.col("status")) \
         .when(incremental.is_new(), F.lit(NEW)).otherwise(F.lit(LATE))
     return classified.withColumn("status", status).drop("watermark")
@@ -134,10 +137,11 @@ class IncrementalLoader:
         """Load a batch of raw lines (``numproxy, file_name, line_no, value``)."""
         started = int(time.time())
         self.finish_held_batch()
-        classified, counts = self.stage(lines)
+        marks = incremental.collect_cursor(incremental.high_watermark(self.store.read("traffic")), "watermark")
+        classified, counts = self.stage(lines, marks)
         try:
             appended, added = self.load_staged()
-            self.refresh_rollups()
+            refresh_rollups(self.store, proxies=set(marks) | set(added))
         finally:
             classified.unpersist()
         for proxy, n in added.items():
@@ -163,12 +167,12 @@ class IncrementalLoader:
         self.clear_staging(proxies)
         return True
 
-    def stage(self, lines: DataFrame) -> tuple[DataFrame, dict]:
+    def stage(self, lines: DataFrame, marks: dict | None = None) -> tuple[DataFrame, dict]:
         """Classify the lines, quarantine rejects and stage the new records.
 
         Returns the classified lines (cached for the run) and per-proxy
         counts of lines read, blank, rejected, late and new."""
-        classified = classify_batch(lines, self.store.read("traffic")) \
+        classified = classify_batch(lines, self.store.read("traffic"), marks) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         counts = {r["numproxy"]: {k: r[k] for k in ("lines_read", "blank", "rejected", "late", "new")}
                   for r in line_counts(classified).collect()}
@@ -180,10 +184,8 @@ class IncrementalLoader:
 
     def extend_dictionaries(self, staged: DataFrame) -> dict:
         """Append unseen names of the staged batch; returns the dictionaries."""
-        for column, table in schemas.DICTIONARY_OF.items():
-            dim = self.store.read(table)
-            added = dimensions.assign_ids(dimensions.new_names(staged, column, dim), dim)
-            self.store.append(table, added)
+        for column in dimensions.DICTIONARY_COLUMNS:
+            extend_dictionary(self.store, staged, column)
         return self.store.dictionaries()
 
     def load_staged(self) -> tuple[DataFrame, dict]:
@@ -192,14 +194,7 @@ class IncrementalLoader:
         staged = self.store.read("staging")
         dims = self.extend_dictionaries(staged)
         encoded = dimensions.encode_traffic(staged, dims)
-        # The guard reads the fact table that the rows are appended to:
-        # checkpoint them so that a recomputation after the append cannot
-        # see the new files.
-        appended = incremental.replay_guard(encoded, self.store.read("traffic")).checkpoint(eager=True)
-        added = {r["numproxy"]: r["n"] for r in
-                 appended.groupBy("numproxy").agg(F.count(F.lit(1)).alias("n")).collect()}
-        self.store.append("traffic", appended)
-        return appended, added
+        return append_facts(self.store, incremental.replay_guard(encoded, self.store.read("traffic")))
 
     def refresh_rollups(self) -> None:
         """Recompute each proxy's summaries from its last summarised day on
@@ -221,30 +216,71 @@ def _zero_counts() -> dict:
     return {"lines_read": 0, "blank": 0, "rejected": 0, "late": 0, "new": 0, "added": 0}
 
 
-def refresh_rollups(store: Store) -> None:
-    """Replace each proxy's summaries from its last summarised day on by
-    ``combine_rollups`` over its facts from that day.
+def extend_dictionary(store: Store, batch: DataFrame, column: str) -> DataFrame:
+    """Append the batch's unseen values of ``column`` to its dictionary
+    with fresh ids; returns the appended rows.  Known names are skipped, so
+    repeating the step adds nothing."""
+    table = schemas.DICTIONARY_OF[column]
+    dim = store.read(table)
+    added = dimensions.assign_ids(dimensions.new_names(batch, column, dim), dim).checkpoint(eager=True)
+    store.append(table, added)
+    return added
+
+
+def append_facts(store: Store, rows: DataFrame) -> tuple[DataFrame, dict]:
+    """Append encoded facts, partitioned by proxy and day.
+
+    The rows are checkpointed first: they are usually derived from the fact
+    table itself (the replay guard reads it), and a recomputation after the
+    append must not see the new files.  Returns the appended rows and their
+    count per proxy."""
+    rows = rows.select(*schemas.columns(schemas.TRAFFIC)).checkpoint(eager=True)
+    added = {r["numproxy"]: r["n"] for r in
+             rows.groupBy("numproxy").agg(F.count(F.lit(1)).alias("n")).collect()}
+    store.append("traffic", rows)
+    return rows, added
+
 
-    Only the affected ``(numproxy, day)`` partitions are written, both
-    ``par`` values in one write; a summary partition on or after the cursor
-    that has no facts any more is emptied.  Proxies without facts keep their
-    summaries."""
-    spark = store.spark
+def _day_literal(epoch_day_start: int) -> F.Column:
+    return F.date_from_unix_date(F.lit(int(epoch_day_start) // 86400).cast("int"))
+
+
+def replace_rollup_tail(store: Store, rows: DataFrame, last_days: dict, proxies) -> None:
+    """Write recomputed summaries over the given proxies' latest days.
+
+    ``rows`` are the summaries of each proxy's facts from its cursor
+    ``last_days[proxy]`` on (all days for a proxy without one).  Exactly the
+    ``(numproxy, day)`` partitions that ``rows`` covers are overwritten,
+    both ``par`` values in one write; a stored partition on or after the
+    cursor that ``rows`` does not cover is emptied.  Other proxies and
+    earlier days are not touched."""
+    proxies = sorted(set(p for p in proxies if p is not None))
+    if not proxies:
+        return
+    stored = store.read("quick_rollup")
+    tail = stored.where(F.col("numproxy").isin(proxies) & incremental.per_proxy(
+        last_days, lambda d: F.col("day") >= _day_literal(d), True))
+    stale = (tail.select("numproxy", "day").distinct()
+             .join(rows.select("numproxy", "day").distinct(), ["numproxy", "day"], "left_anti")
+             .collect())
+    store.replace_partitions("quick_rollup", rows)
+    for row in stale:
+        store.clear_partition("quick_rollup", {"numproxy": row["numproxy"], "day": row["day"].isoformat()})
+
+
+def refresh_rollups(store: Store, proxies=None) -> None:
+    """Replace each proxy's summaries from its last summarised day on by
+    ``combine_rollups`` over its facts from that day.  ``proxies`` are the
+    proxies with facts (found from the facts when not given); proxies
+    without facts keep their summaries."""
     rollup = store.read("quick_rollup")
     traffic = store.read("traffic")
     last_days = incremental.collect_cursor(incremental.last_rollup_day(rollup), "last_day")
-    proxies = [r["numproxy"] for r in traffic.select("numproxy").distinct().collect()
-               if r["numproxy"] is not None]
+    if proxies is None:
+        proxies = [r["numproxy"] for r in traffic.select("numproxy").distinct().collect()]
+    proxies = sorted(set(p for p in proxies if p is not None))
     if not proxies:
         return
-    window = incremental.rollup_window_condition(last_days)
-    facts = traffic.where(F.col("numproxy").isin(proxies) & window)
-    fresh = rollups_of(facts)
-    stale = (rollup.where(F.col("numproxy").isin(proxies) & incremental.per_proxy(
-        last_days, lambda d: F.col("day") >= F.date_from_unix_date(F.lit(d // 86400).cast("int")), False))
-        .select("numproxy", "day").distinct()
-        .join(facts.select("numproxy", "day").distinct(), ["numproxy", "day"], "left_anti")
-        .collect())
-    store.replace_partitions("quick_rollup", fresh)
-    for row in stale:
-        store.clear_partition("quick_rollup", {"numproxy": row["numproxy"], "day": row["day"].isoformat()})
+    facts = traffic.where(F.col("numproxy").isin(proxies)
+                          & incremental.rollup_window_condition(last_days))
+    replace_rollup_tail(store, rollups_of(facts), last_days, proxies)

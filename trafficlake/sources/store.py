@@ -48,6 +48,12 @@ class Store:
         schema = schemas.STORE_TABLES[name]
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         parts = schemas.PARTITIONING.get(name)
+        if parts:
+            # One writer per partition value would put a hot proxy's whole
+            # day into one task; rebalancing lets adaptive execution split
+            # large partitions and merge small ones into files of the
+            # advisory size, instead of one file per task and partition.
+            out = out.hint("rebalance", *parts)
         writer = out.write.format("parquet")
         if parts:
             writer = writer.partitionBy(*parts)
