@@ -50,7 +50,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     keys = [c for c in LINE_KEYS if c in lines.columns]
     stripped = lines.select(*keys, F.coalesce(strip_final_cr(F.col("value")), F.lit("")).alias("value"))
-    split = stripped.withColumn("_fields", split_fields(escape_quotes(F.col("value"))))
+    # The split is produced by a one-row generator: filters on the result
+    # (accepted, rejected) cannot be pushed below a generator, so the regular
+    # expression runs once per line instead of once per reference.
+    split = stripped.select(*keys, "value",
+                            F.explode(F.array(split_fields(escape_quotes(F.col("value"))))).alias("_fields"))
 
     def field(name):
         return F.get(F.col("_fields"), FIELD_POSITIONS[name])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trafficlake import schemas
 from trafficlake.operators import dimensions, incremental, logs, reports, rollups
 from trafficlake.plans import loader
+from trafficlake.sources.balance import spread
 from trafficlake.sources.store import Store
 from trafficlake.sources.workspace import new_folder
 
@@ -25,11 +26,11 @@ def tables(spark: SparkSession, folder: str) -> Store:
 
 
 def _lines(spark, folder) -> DataFrame:
-    return spark.read.parquet(f"{folder}/access_lines.parquet").select(*schemas.columns(schemas.LINES))
+    return spread(spark.read.parquet(f"{folder}/access_lines.parquet").select(*schemas.columns(schemas.LINES)))
 
 
 def _traffic(spark, folder) -> DataFrame:
-    return tables(spark, folder).read("traffic")
+    return spread(tables(spark, folder).read("traffic"))
 
 
 def _dims(spark, folder) -> dict:

@@ -1,0 +1,20 @@
+"""Spreading small inputs over all cores.
+
+A table stored as a few large row groups is scanned by as many tasks as it
+has row groups.  When a scan yields fewer partitions than the cluster has
+task slots, the rows are spread round-robin before the CPU-heavy work
+(regular expressions, hashing, partial aggregation).  Large inputs already
+have many more partitions than slots and pass through unchanged, so no
+shuffle is added where the scan itself is parallel.
+"""
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` repartitioned to the default parallelism if it has fewer
+    partitions than that; otherwise ``df`` itself."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
