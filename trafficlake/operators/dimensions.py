@@ -33,25 +33,63 @@ def new_names(batch: DataFrame, column: str, dim: DataFrame) -> DataFrame:
     return values.join(dim.select("name"), "name", "left_anti")
 
 
-def assign_ids(names: DataFrame, dim: DataFrame) -> DataFrame:
-    """Ids for new names, each above the largest stored id (from 1 on).
-
-    Names are hashed into ID_BUCKETS buckets and numbered by name inside
+def largest_ids(dims: dict) -> dict:
+    """``{column: largest stored id}`` of several dictionaries, in one job."""
+    tagged = None
+    for column, dim in dims.items():
+        part = dim.select(F.lit(column).alias("column_name"), "id")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    rows = tagged.groupBy("column_name").agg(F.max("id").alias("m")).collect()
+    found = {r["column_name"]: r["m"] for r in rows}
+    return {column: max(int(found.get(column) or 0), 0) for column in dims}
+
+
+def number_new_names(names: DataFrame, bases: dict) -> DataFrame:
+    """Ids for new names of several dictionaries at once.
+
+    ``names`` has ``column_name, name`` (distinct); ``bases`` maps each
+    column to the largest id stored in its dictionary.  Within a dictionary,
+    names are hashed into ID_BUCKETS buckets and numbered by name inside
     their bucket; a bucket's ids start after the names of all lower buckets.
-    The same names and dictionary always give the same ids.
+    The same names and dictionaries always give the same ids, and no single
+    task sees all new names.
     """
-    top = dim.agg(F.max("id").alias("m")).first()["m"]
-    base = max(int(top or 0), 0)
-    bucketed = names.select("name", F.pmod(F.xxhash64("name"), F.lit(ID_BUCKETS)).alias("_bucket"))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    ranked = bucketed.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy("name")))
-    return (ranked.join(F.broadcast(offsets), "_bucket")
-            .select((F.lit(base) + F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_rank"))
-                    .cast("bigint").alias("id"), "name"))
+    bucketed = names.select("column_name", "name",
+                            F.pmod(F.xxhash64("name"), F.lit(ID_BUCKETS)).alias("_bucket"))
+    sizes = bucketed.groupBy("column_name", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("column_name").orderBy("_bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    # at most ID_BUCKETS rows per dictionary: a bounded broadcast
+    offsets = sizes.select("column_name", "_bucket",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    ranked = bucketed.withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("column_name", "_bucket").orderBy("name")))
+    base = F.lit(0).cast("bigint")
+    for column, value in sorted(bases.items()):
+        base = F.when(F.col("column_name") == F.lit(column), F.lit(int(value)).cast("bigint")).otherwise(base)
+    return (ranked.join(F.broadcast(offsets), ["column_name", "_bucket"])
+            .select("column_name", (base + F.col("_offset") + F.col("_rank")).cast("bigint").alias("id"), "name"))
+
+
+def assign_ids(names: DataFrame, dim: DataFrame) -> DataFrame:
+    """Ids for new names (``name``), each above the largest stored id of
+    ``dim`` (from 1 on); see ``number_new_names``."""
+    bases = largest_ids({"_": dim})
+    tagged = names.select(F.lit("_").alias("column_name"), "name")
+    return number_new_names(tagged, bases).select("id", "name")
+
+
+def new_dictionary_entries(batch: DataFrame, dims: dict) -> DataFrame:
+    """``column_name, id, name`` for every value of the batch's encoded
+    columns that its dictionary lacks; one aggregation finds the new values
+    of all dictionaries together."""
+    values = distinct_values(batch, list(dims)).withColumnRenamed("value", "name")
+    known = None
+    for column, dim in dims.items():
+        part = dim.select(F.lit(column).alias("column_name"), "name")
+        known = part if known is None else known.unionByName(part)
+    new = values.join(known, ["column_name", "name"], "left_anti")
+    return number_new_names(new, largest_ids(dims))
 
 
 def upsert_dim(batch: DataFrame, column: str, dim: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,7 +130,7 @@ def encode_traffic(batch: DataFrame, dims: dict) -> DataFrame:
     """
     out = batch
     for column in DICTIONARY_COLUMNS:
-        lookup = broadcast_if_small(lookup_by_name(dims[column]))
+        lookup = broadcast_if_small(lookup_by_name(dims[column]), bound=dims[column])
         lookup = lookup.select(F.col("name").alias(f"_{column}_name"), F.col("id").alias(f"_{column}_id"))
         out = out.join(lookup, out[column] == lookup[f"_{column}_name"], "left")
     return out.select(
@@ -112,7 +150,7 @@ def decode(facts: DataFrame, dims: dict, columns=None) -> DataFrame:
     row; the dictionaries are broadcast when their size allows."""
     out = facts
     for column in columns or list(dims):
-        lookup = broadcast_if_small(lookup_by_id(dims[column]))
+        lookup = broadcast_if_small(lookup_by_id(dims[column]), bound=dims[column])
         lookup = lookup.select(F.col("id").alias(f"_{column}_id"), F.col("name").alias(f"_{column}_name"))
         out = (out.join(lookup, out[column] == lookup[f"_{column}_id"], "left")
                .withColumn(column, F.col(f"_{column}_name"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trafficlake import schemas
 from trafficlake.functions import day_floor, utc_day
-from trafficlake.operators.joins import broadcast_if_small, per_proxy
+from trafficlake.operators.joins import per_proxy
 
 MAX_PROXIES = 100_000
 """Cursors are collected to the driver; a store never has more proxies."""
@@ -127,7 +127,7 @@ def _expand_counts(counted: DataFrame, cols, count_col: str) -> DataFrame:
             .drop("_copy"))
 
 
-def replay_guard(encoded: DataFrame, traffic: DataFrame) -> DataFrame:
+def replay_guard(encoded: DataFrame, traffic: DataFrame, earliest: dict | None = None) -> DataFrame:
     """Drop encoded rows that an earlier load of the same proxy stored.
 
     Per proxy, E is the earliest date among its encoded rows and S its
@@ -136,11 +136,13 @@ def replay_guard(encoded: DataFrame, traffic: DataFrame) -> DataFrame:
     times in the batch and s times in S is kept ``max(b - s, 0)`` times, so
     genuine identical requests in one batch survive while a re-loaded batch
     adds nothing.  Both sides are first reduced to one row per distinct row
-    with its count, so groups of copies never meet in one task.
+    with its count, so groups of copies never meet in one task.  ``earliest``
+    (E per proxy) may be passed when known, e.g. from the unencoded batch.
     """
     cols = schemas.columns(schemas.TRAFFIC)
     encoded = encoded.select(*cols)
-    earliest = collect_cursor(encoded.groupBy("numproxy").agg(F.min("date").alias("first")), "first")
+    if earliest is None:
+        earliest = collect_cursor(encoded.groupBy("numproxy").agg(F.min("date").alias("first")), "first")
     if not earliest:
         return encoded.limit(0)
 

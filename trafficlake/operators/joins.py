@@ -8,14 +8,18 @@ BROADCAST_MAX_ROWS = 2_000_000
 sides here are dictionaries or per-proxy cursors: a few columns per row."""
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The count runs as a small job of its own.  A larger side is returned
-    unmarked, so the join falls back to a shuffle join, where adaptive
-    execution splits skewed partitions.
+    The count runs as a small job of its own; ``bound`` is a cheaper frame
+    with at least as many rows (for example the table that ``df``
+    aggregates), counted instead.  A larger side is returned unmarked, so the
+    join falls back to a shuffle join, where adaptive execution splits skewed
+    partitions.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    measured = df if bound is None else bound
+    if measured.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 

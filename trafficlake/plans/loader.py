@@ -28,13 +28,14 @@ import time
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlake import schemas
 from trafficlake.functions import run_message, utc_day
 from trafficlake.operators import dimensions, incremental, logs
 from trafficlake.operators.rollups import rollups_of
+from trafficlake.sources.balance import spread
 from trafficlake.sources.store import Store
 
 LATE, NEW = "late", "new"
@@ -59,12 +60,13 @@ def new_records(classified: DataFrame) -> DataFrame:
 
 
 def line_counts(classified: DataFrame) -> DataFrame:
-    """Per proxy: lines read, blank, rejected, late and new."""
+    """Per proxy: lines read, blank, rejected, late and new, and the date
+    of the earliest new record."""
     s = F.col("status")
     return classified.groupBy("numproxy").agg(
         F.count(F.lit(1)).alias("lines_read"), F.count_if(s == logs.BLANK).alias("blank"),
         F.count_if(s == logs.REJECTED).alias("rejected"), F.count_if(s == LATE).alias("late"),
-        F.count_if(s == NEW).alias("new"))
+        F.count_if(s == NEW).alias("new"), F.min(F.when(s == NEW, F.col("date"))).alias("first_new"))
 
 
 def extended_dictionaries(batch: DataFrame, dims: dict) -> tuple[dict, dict]:
@@ -130,6 +132,7 @@ class IncrementalLoader:
     def __init__(self, spark: SparkSession, store: Store):
         self.spark = spark
         self.store = store
+        self._earliest = None
 
     # --- the whole run --------------------------------------------------
 
@@ -158,6 +161,8 @@ class IncrementalLoader:
 
     def finish_held_batch(self) -> bool:
         """Load rows an interrupted run left in staging; True if there were any."""
+        if not self.store.exists("staging"):
+            return False
         staged = self.store.read("staging")
         proxies = [r["numproxy"] for r in staged.select("numproxy").distinct().collect()]
         if not proxies:
@@ -172,29 +177,36 @@ class IncrementalLoader:
 
         Returns the classified lines (cached for the run) and per-proxy
         counts of lines read, blank, rejected, late and new."""
-        classified = classify_batch(lines, self.store.read("traffic"), marks) \
+        classified = classify_batch(spread(lines), self.store.read("traffic"), marks) \
             .persist(StorageLevel.MEMORY_AND_DISK)
+        rows = line_counts(classified).collect()
         counts = {r["numproxy"]: {k: r[k] for k in ("lines_read", "blank", "rejected", "late", "new")}
-                  for r in line_counts(classified).collect()}
+                  for r in rows}
         for c in counts.values():
             c["added"] = 0
+        # the earliest new record per proxy starts the replay guard's window
+        self._earliest = {r["numproxy"]: r["first_new"] for r in rows
+                          if r["numproxy"] is not None and r["first_new"] is not None}
         self.store.append("rejects", logs.rejected_lines(classified))
         self.store.append("staging", new_records(classified))
         return classified, counts
 
     def extend_dictionaries(self, staged: DataFrame) -> dict:
         """Append unseen names of the staged batch; returns the dictionaries."""
-        for column in dimensions.DICTIONARY_COLUMNS:
-            extend_dictionary(self.store, staged, column)
+        extend_dictionaries(self.store, staged, dimensions.DICTIONARY_COLUMNS)
         return self.store.dictionaries()
 
     def load_staged(self) -> tuple[DataFrame, dict]:
         """Encode the staged batch, apply the replay guard and append the
         facts.  Returns the appended rows and their count per proxy."""
         staged = self.store.read("staging")
+        earliest = self._earliest or incremental.collect_cursor(
+            staged.groupBy("numproxy").agg(F.min("date").alias("first")), "first")
+        self._earliest = None
         dims = self.extend_dictionaries(staged)
         encoded = dimensions.encode_traffic(staged, dims)
-        return append_facts(self.store, incremental.replay_guard(encoded, self.store.read("traffic")))
+        guarded = incremental.replay_guard(encoded, self.store.read("traffic"), earliest)
+        return append_facts(self.store, guarded, list(earliest))
 
     def refresh_rollups(self) -> None:
         """Recompute each proxy's summaries from its last summarised day on
@@ -216,28 +228,50 @@ def _zero_counts() -> dict:
     return {"lines_read": 0, "blank": 0, "rejected": 0, "late": 0, "new": 0, "added": 0}
 
 
-def extend_dictionary(store: Store, batch: DataFrame, column: str) -> DataFrame:
-    """Append the batch's unseen values of ``column`` to its dictionary
-    with fresh ids; returns the appended rows.  Known names are skipped, so
-    repeating the step adds nothing."""
-    table = schemas.DICTIONARY_OF[column]
-    dim = store.read(table)
-    added = dimensions.assign_ids(dimensions.new_names(batch, column, dim), dim).checkpoint(eager=True)
-    store.append(table, added)
+def extend_dictionaries(store: Store, batch: DataFrame, columns) -> DataFrame:
+    """Append the batch's unseen values of ``columns`` to their dictionaries
+    with fresh ids; returns the appended ``column_name, id, name`` rows.
+    Known names are skipped, so repeating the step adds nothing.  New names
+    of all dictionaries are found and numbered in one pass."""
+    dims = {column: store.read(schemas.DICTIONARY_OF[column]) for column in columns}
+    # Checkpointed: the rows are derived from the dictionaries they extend.
+    added = dimensions.new_dictionary_entries(batch, dims).checkpoint(eager=True)
+    counts = {r["column_name"]: r["n"] for r in
+              added.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for column in columns:
+        if counts.get(column):
+            store.append(schemas.DICTIONARY_OF[column],
+                         added.where(F.col("column_name") == column).select("id", "name"))
     return added
 
 
-def append_facts(store: Store, rows: DataFrame) -> tuple[DataFrame, dict]:
+def extend_dictionary(store: Store, batch: DataFrame, column: str) -> DataFrame:
+    """``extend_dictionaries`` for one column; returns ``id, name`` rows."""
+    return extend_dictionaries(store, batch, [column]).select("id", "name")
+
+
+def append_facts(store: Store, rows: DataFrame, proxies=None) -> tuple[DataFrame, dict]:
     """Append encoded facts, partitioned by proxy and day.
 
     The rows are checkpointed first: they are usually derived from the fact
     table itself (the replay guard reads it), and a recomputation after the
     append must not see the new files.  Returns the appended rows and their
-    count per proxy."""
-    rows = rows.select(*schemas.columns(schemas.TRAFFIC)).checkpoint(eager=True)
-    added = {r["numproxy"]: r["n"] for r in
-             rows.groupBy("numproxy").agg(F.count(F.lit(1)).alias("n")).collect()}
-    store.append("traffic", rows)
+    count per proxy; with the batch's ``proxies`` given, the counts are
+    observed while the checkpoint is written instead of by a job of their
+    own."""
+    rows = rows.select(*schemas.columns(schemas.TRAFFIC))
+    if proxies:
+        observed = Observation("appended")
+        metrics = [F.count_if(F.col("numproxy") == F.lit(p)).alias(f"proxy_{p}") for p in sorted(proxies)]
+        rows = rows.observe(observed, *metrics).checkpoint(eager=True)
+        values = observed.get
+        added = {p: values[f"proxy_{p}"] for p in sorted(proxies)}
+    else:
+        rows = rows.checkpoint(eager=True)
+        added = {r["numproxy"]: r["n"] for r in
+                 rows.groupBy("numproxy").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if any(added.values()):
+        store.append("traffic", rows)
     return rows, added
 
 

@@ -38,6 +38,16 @@ class Store:
         """The table with its declared schema; empty if never written."""
         return read_store_table(self.spark, self.path(name), schemas.STORE_TABLES[name])
 
+    def exists(self, name: str) -> bool:
+        """Whether the table has been written."""
+        try:
+            self.spark.read.schema(schemas.STORE_TABLES[name]).parquet(self.path(name))
+        except AnalysisException as err:
+            if _is_missing_path(err):
+                return False
+            raise
+        return True
+
     def dictionaries(self) -> dict:
         """``{fact column: dictionary}`` for login, ipaddress and httpstatus."""
         return {column: self.read(table) for column, table in schemas.DICTIONARY_OF.items()}
