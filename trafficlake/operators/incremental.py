@@ -80,14 +80,31 @@ def late_rows_report(records: DataFrame, traffic: DataFrame) -> DataFrame:
     )
 
 
+def since_condition(starts: dict, otherwise: bool):
+    """Per-proxy filter ``date >= start`` for the proxies in ``starts``
+    (``otherwise`` for the rest), written as three conjuncts: one on the
+    partition columns only (``numproxy``, ``day``), which prunes partitions;
+    one per row; and a plain lower bound on ``date`` that the Parquet reader
+    uses to skip row groups."""
+    if not starts:
+        return F.lit(otherwise)
+
+    def first_day(start):
+        return F.date_from_unix_date(F.lit(int(start) // 86400).cast("int"))
+
+    partitions = per_proxy(starts, lambda start: F.col("day") >= first_day(start), otherwise)
+    rows = per_proxy(starts, lambda start: F.col("date") >= F.lit(start).cast(schemas.DATE_TYPE), otherwise)
+    condition = partitions & rows
+    if not otherwise:
+        condition = condition & (F.col("date") >= F.lit(min(starts.values())).cast(schemas.DATE_TYPE))
+    return condition
+
+
 def rollup_window_condition(last_days: dict):
     """Per-proxy filter selecting the facts whose summaries are recomputed:
     whole days from the last summarised day on (all facts of a proxy
-    without summaries).  The ``day`` part prunes partitions."""
-    def cond(last_day):
-        return ((F.col("day") >= F.date_from_unix_date(F.lit(last_day // 86400).cast("int")))
-                & (F.col("date") >= F.lit(last_day).cast(schemas.DATE_TYPE)))
-    return per_proxy(last_days, cond, True)
+    without summaries)."""
+    return since_condition(last_days, True)
 
 
 def filter_rollup_window(traffic: DataFrame, rollup: DataFrame) -> DataFrame:
@@ -146,11 +163,7 @@ def replay_guard(encoded: DataFrame, traffic: DataFrame, earliest: dict | None =
     if not earliest:
         return encoded.limit(0)
 
-    def since(first):
-        return (F.col("day") >= F.date_from_unix_date(F.lit(int(first) // 86400).cast("int"))) & \
-            (F.col("date") >= F.lit(first).cast(schemas.DATE_TYPE))
-
-    stored = traffic.select(*cols).where(per_proxy(earliest, since, False))
+    stored = traffic.select(*cols).where(since_condition(earliest, False))
     batch_counts = encoded.groupBy(*cols).agg(F.count(F.lit(1)).alias("_b"))
     stored_counts = stored.groupBy(*cols).agg(F.count(F.lit(1)).alias("_s"))
     cond = [batch_counts[c].eqNullSafe(stored_counts[c]) for c in cols]
