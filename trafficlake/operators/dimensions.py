@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlake import schemas
-from trafficlake.operators.joins import broadcast_if_small
+from trafficlake.operators.joins import broadcast_if_rows, broadcast_if_small
 
 DICTIONARY_COLUMNS = ["httpstatus", "ipaddress", "login"]
 
@@ -33,15 +33,21 @@ def new_names(batch: DataFrame, column: str, dim: DataFrame) -> DataFrame:
     return values.join(dim.select("name"), "name", "left_anti")
 
 
-def largest_ids(dims: dict) -> dict:
-    """``{column: largest stored id}`` of several dictionaries, in one job."""
+def dictionary_stats(dims: dict) -> dict:
+    """``{column: (largest id, rows)}`` of several dictionaries, in one job."""
     tagged = None
     for column, dim in dims.items():
         part = dim.select(F.lit(column).alias("column_name"), "id")
         tagged = part if tagged is None else tagged.unionByName(part)
-    rows = tagged.groupBy("column_name").agg(F.max("id").alias("m")).collect()
-    found = {r["column_name"]: r["m"] for r in rows}
-    return {column: max(int(found.get(column) or 0), 0) for column in dims}
+    rows = tagged.groupBy("column_name").agg(F.max("id").alias("m"), F.count(F.lit(1)).alias("n")).collect()
+    found = {r["column_name"]: (r["m"], r["n"]) for r in rows}
+    return {column: (max(int((found.get(column) or (0, 0))[0] or 0), 0), int((found.get(column) or (0, 0))[1]))
+            for column in dims}
+
+
+def largest_ids(dims: dict) -> dict:
+    """``{column: largest stored id}`` of several dictionaries, in one job."""
+    return {column: stats[0] for column, stats in dictionary_stats(dims).items()}
 
 
 def number_new_names(names: DataFrame, bases: dict) -> DataFrame:
@@ -79,17 +85,19 @@ def assign_ids(names: DataFrame, dim: DataFrame) -> DataFrame:
     return number_new_names(tagged, bases).select("id", "name")
 
 
-def new_dictionary_entries(batch: DataFrame, dims: dict) -> DataFrame:
+def new_dictionary_entries(batch: DataFrame, dims: dict, stats: dict | None = None) -> DataFrame:
     """``column_name, id, name`` for every value of the batch's encoded
     columns that its dictionary lacks; one aggregation finds the new values
-    of all dictionaries together."""
+    of all dictionaries together.  ``stats`` (``dictionary_stats``) may be
+    passed when already known."""
     values = distinct_values(batch, list(dims)).withColumnRenamed("value", "name")
     known = None
     for column, dim in dims.items():
         part = dim.select(F.lit(column).alias("column_name"), "name")
         known = part if known is None else known.unionByName(part)
     new = values.join(known, ["column_name", "name"], "left_anti")
-    return number_new_names(new, largest_ids(dims))
+    stats = stats or dictionary_stats(dims)
+    return number_new_names(new, {column: stats[column][0] for column in dims})
 
 
 def upsert_dim(batch: DataFrame, column: str, dim: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -122,15 +130,21 @@ def batch_lookup(batch: DataFrame, column: str, dim: DataFrame) -> DataFrame:
     return dim.select("id", "name").join(values, "name", "right").select("id", "name")
 
 
-def encode_traffic(batch: DataFrame, dims: dict) -> DataFrame:
+def encode_traffic(batch: DataFrame, dims: dict, sizes: dict | None = None) -> DataFrame:
     """Replace login, client address and status text by dictionary ids.
 
     Keeps every batch row (an unknown name gives a null id).  ``dims`` maps
-    ``login``, ``ipaddress`` and ``httpstatus`` to their dictionaries.
+    ``login``, ``ipaddress`` and ``httpstatus`` to their dictionaries;
+    ``sizes`` (their row counts), when known, decide the broadcasts without
+    counting again.
     """
     out = batch
     for column in DICTIONARY_COLUMNS:
-        lookup = broadcast_if_small(lookup_by_name(dims[column]), bound=dims[column])
+        lookup = lookup_by_name(dims[column])
+        if sizes and column in sizes:
+            lookup = broadcast_if_rows(lookup, sizes[column])
+        else:
+            lookup = broadcast_if_small(lookup, bound=dims[column])
         lookup = lookup.select(F.col("name").alias(f"_{column}_name"), F.col("id").alias(f"_{column}_id"))
         out = out.join(lookup, out[column] == lookup[f"_{column}_name"], "left")
     return out.select(

@@ -24,6 +24,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     return df
 
 
+def broadcast_if_rows(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its known row count is at most
+    ``max_rows`` (for example a dictionary whose size was just measured)."""
+    return F.broadcast(df) if rows <= max_rows else df
+
+
 def per_proxy(bounds: dict, make_condition, otherwise) -> F.Column:
     """A ``CASE numproxy WHEN p THEN condition(p, bound) ... END`` column.
 

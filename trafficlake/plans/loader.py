@@ -191,10 +191,11 @@ class IncrementalLoader:
         self.store.append("staging", new_records(classified))
         return classified, counts
 
-    def extend_dictionaries(self, staged: DataFrame) -> dict:
-        """Append unseen names of the staged batch; returns the dictionaries."""
-        extend_dictionaries(self.store, staged, dimensions.DICTIONARY_COLUMNS)
-        return self.store.dictionaries()
+    def extend_dictionaries(self, staged: DataFrame) -> tuple[dict, dict]:
+        """Append unseen names of the staged batch; returns the dictionaries
+        and their row counts."""
+        _, sizes = extend_dictionaries(self.store, staged, dimensions.DICTIONARY_COLUMNS)
+        return self.store.dictionaries(), sizes
 
     def load_staged(self) -> tuple[DataFrame, dict]:
         """Encode the staged batch, apply the replay guard and append the
@@ -203,8 +204,8 @@ class IncrementalLoader:
         earliest = self._earliest or incremental.collect_cursor(
             staged.groupBy("numproxy").agg(F.min("date").alias("first")), "first")
         self._earliest = None
-        dims = self.extend_dictionaries(staged)
-        encoded = dimensions.encode_traffic(staged, dims)
+        dims, sizes = self.extend_dictionaries(staged)
+        encoded = dimensions.encode_traffic(staged, dims, sizes)
         guarded = incremental.replay_guard(encoded, self.store.read("traffic"), earliest)
         return append_facts(self.store, guarded, list(earliest))
 
@@ -228,26 +229,29 @@ def _zero_counts() -> dict:
     return {"lines_read": 0, "blank": 0, "rejected": 0, "late": 0, "new": 0, "added": 0}
 
 
-def extend_dictionaries(store: Store, batch: DataFrame, columns) -> DataFrame:
+def extend_dictionaries(store: Store, batch: DataFrame, columns) -> tuple[DataFrame, dict]:
     """Append the batch's unseen values of ``columns`` to their dictionaries
-    with fresh ids; returns the appended ``column_name, id, name`` rows.
-    Known names are skipped, so repeating the step adds nothing.  New names
-    of all dictionaries are found and numbered in one pass."""
+    with fresh ids.  Returns the appended ``column_name, id, name`` rows and
+    the dictionaries' row counts afterwards.  Known names are skipped, so
+    repeating the step adds nothing.  New names of all dictionaries are found
+    and numbered in one pass."""
     dims = {column: store.read(schemas.DICTIONARY_OF[column]) for column in columns}
+    stats = dimensions.dictionary_stats(dims)
     # Checkpointed: the rows are derived from the dictionaries they extend.
-    added = dimensions.new_dictionary_entries(batch, dims).checkpoint(eager=True)
+    added = dimensions.new_dictionary_entries(batch, dims, stats).checkpoint(eager=True)
     counts = {r["column_name"]: r["n"] for r in
               added.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     for column in columns:
         if counts.get(column):
             store.append(schemas.DICTIONARY_OF[column],
                          added.where(F.col("column_name") == column).select("id", "name"))
-    return added
+    sizes = {column: stats[column][1] + counts.get(column, 0) for column in columns}
+    return added, sizes
 
 
 def extend_dictionary(store: Store, batch: DataFrame, column: str) -> DataFrame:
     """``extend_dictionaries`` for one column; returns ``id, name`` rows."""
-    return extend_dictionaries(store, batch, [column]).select("id", "name")
+    return extend_dictionaries(store, batch, [column])[0].select("id", "name")
 
 
 def append_facts(store: Store, rows: DataFrame, proxies=None) -> tuple[DataFrame, dict]:
@@ -279,7 +283,8 @@ def _day_literal(epoch_day_start: int) -> F.Column:
     return F.date_from_unix_date(F.lit(int(epoch_day_start) // 86400).cast("int"))
 
 
-def replace_rollup_tail(store: Store, rows: DataFrame, last_days: dict, proxies) -> None:
+def replace_rollup_tail(store: Store, rows: DataFrame, last_days: dict, proxies,
+                        covered: DataFrame | None = None) -> None:
     """Write recomputed summaries over the given proxies' latest days.
 
     ``rows`` are the summaries of each proxy's facts from its cursor
@@ -287,19 +292,22 @@ def replace_rollup_tail(store: Store, rows: DataFrame, last_days: dict, proxies)
     ``(numproxy, day)`` partitions that ``rows`` covers are overwritten,
     both ``par`` values in one write; a stored partition on or after the
     cursor that ``rows`` does not cover is emptied.  Other proxies and
-    earlier days are not touched."""
+    earlier days are not touched.  ``covered`` lists the partitions of
+    ``rows`` when they can be found more cheaply (e.g. from the facts)."""
     proxies = sorted(set(p for p in proxies if p is not None))
     if not proxies:
         return
     stored = store.read("quick_rollup")
     tail = stored.where(F.col("numproxy").isin(proxies) & incremental.per_proxy(
         last_days, lambda d: F.col("day") >= _day_literal(d), True))
-    stale = (tail.select("numproxy", "day").distinct()
-             .join(rows.select("numproxy", "day").distinct(), ["numproxy", "day"], "left_anti")
-             .collect())
+    if covered is None:
+        covered = rows
+    # both lists hold at most one entry per proxy and day since the cursor
+    fresh = {(r["numproxy"], r["day"]) for r in covered.select("numproxy", "day").distinct().collect()}
+    stale = {(r["numproxy"], r["day"]) for r in tail.select("numproxy", "day").distinct().collect()} - fresh
     store.replace_partitions("quick_rollup", rows)
-    for row in stale:
-        store.clear_partition("quick_rollup", {"numproxy": row["numproxy"], "day": row["day"].isoformat()})
+    for proxy, day in sorted(stale):
+        store.clear_partition("quick_rollup", {"numproxy": proxy, "day": day.isoformat()})
 
 
 def refresh_rollups(store: Store, proxies=None) -> None:
@@ -317,4 +325,4 @@ def refresh_rollups(store: Store, proxies=None) -> None:
         return
     facts = traffic.where(F.col("numproxy").isin(proxies)
                           & incremental.rollup_window_condition(last_days))
-    replace_rollup_tail(store, rollups_of(facts), last_days, proxies)
+    replace_rollup_tail(store, rollups_of(facts), last_days, proxies, covered=facts)
