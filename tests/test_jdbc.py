@@ -17,3 +17,13 @@ def test_round_trip_through_embedded_database(spark):
     back = read_jdbc(spark, url, "FACTS")
     got = [tuple(r) for r in back.collect()]
     assert len(got) == 4 and set(got) == {rows[0]}
+
+
+def test_missing_store_table_reads_as_empty(spark, scratch):
+    from trafficlake import schemas
+    from trafficlake.sources.store import Store
+    store = Store(spark, scratch + "/never-written")
+    df = store.read("traffic")
+    assert df.count() == 0
+    assert df.schema.simpleString() == schemas.TRAFFIC.simpleString()
+    assert not store.exists("traffic")

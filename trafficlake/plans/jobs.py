@@ -304,6 +304,14 @@ def stage_batch(spark, folder, store_root: str | None = None):
     return store.read("staging")
 
 
+def quarantine_rejects(spark, folder, store_root: str | None = None):
+    """Write the unusable lines with their reason to the store's rejects
+    table and read them back."""
+    store = Store(spark, store_root or new_folder(spark, "rejects-store"))
+    store.append("rejects", logs.split_rejects(_lines(spark, folder)))
+    return store.read("rejects").select(*schemas.columns(schemas.REJECTS))
+
+
 def clear_staging(spark, folder, proxy: int = 1, store_root: str | None = None):
     """Stage the new batch, clear one proxy's staged rows, read staging back."""
     store = Store(spark, store_root or new_folder(spark, "staging-store"))
