@@ -139,12 +139,11 @@ def encode_traffic(batch: DataFrame, dims: dict, sizes: dict | None = None) -> D
     counting again.
     """
     out = batch
+    if not sizes:
+        sizes = {column: stats[1] for column, stats in
+                 dictionary_stats({c: dims[c] for c in DICTIONARY_COLUMNS}).items()}
     for column in DICTIONARY_COLUMNS:
-        lookup = lookup_by_name(dims[column])
-        if sizes and column in sizes:
-            lookup = broadcast_if_rows(lookup, sizes[column])
-        else:
-            lookup = broadcast_if_small(lookup, bound=dims[column])
+        lookup = broadcast_if_rows(lookup_by_name(dims[column]), sizes[column])
         lookup = lookup.select(F.col("name").alias(f"_{column}_name"), F.col("id").alias(f"_{column}_id"))
         out = out.join(lookup, out[column] == lookup[f"_{column}_name"], "left")
     return out.select(
@@ -161,10 +160,14 @@ def encode_traffic(batch: DataFrame, dims: dict, sizes: dict | None = None) -> D
 def decode(facts: DataFrame, dims: dict, columns=None) -> DataFrame:
     """Replace dictionary ids by names in the given columns of ``facts``
     (null when the id is null or no dictionary row has it).  Keeps every
-    row; the dictionaries are broadcast when their size allows."""
+    row; the dictionaries are broadcast when their size (measured for all
+    of them in one job) allows."""
     out = facts
-    for column in columns or list(dims):
-        lookup = broadcast_if_small(lookup_by_id(dims[column]), bound=dims[column])
+    columns = list(columns or dims)
+    sizes = {column: stats[1] for column, stats in
+             dictionary_stats({c: dims[c] for c in columns}).items()}
+    for column in columns:
+        lookup = broadcast_if_rows(lookup_by_id(dims[column]), sizes[column])
         lookup = lookup.select(F.col("id").alias(f"_{column}_id"), F.col("name").alias(f"_{column}_name"))
         out = (out.join(lookup, out[column] == lookup[f"_{column}_id"], "left")
                .withColumn(column, F.col(f"_{column}_name"))

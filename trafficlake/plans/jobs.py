@@ -125,8 +125,10 @@ def encode_traffic(spark, folder):
 
 
 def replay_guard(spark, folder):
-    encoded = dimensions.encode_traffic(new_batch(spark, folder), _dims(spark, folder))
-    return incremental.replay_guard(encoded, _traffic(spark, folder))
+    batch = new_batch(spark, folder)
+    earliest = incremental.collect_cursor(batch.groupBy("numproxy").agg(F.min("date").alias("first")), "first")
+    encoded = dimensions.encode_traffic(batch, _dims(spark, folder))
+    return incremental.replay_guard(encoded, _traffic(spark, folder), earliest)
 
 
 def run_stats(spark, folder):

@@ -28,7 +28,7 @@ import time
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlake import schemas
@@ -207,7 +207,7 @@ class IncrementalLoader:
         dims, sizes = self.extend_dictionaries(staged)
         encoded = dimensions.encode_traffic(staged, dims, sizes)
         guarded = incremental.replay_guard(encoded, self.store.read("traffic"), earliest)
-        return append_facts(self.store, guarded, list(earliest))
+        return append_facts(self.store, guarded)
 
     def refresh_rollups(self) -> None:
         """Recompute each proxy's summaries from its last summarised day on
@@ -254,26 +254,16 @@ def extend_dictionary(store: Store, batch: DataFrame, column: str) -> DataFrame:
     return extend_dictionaries(store, batch, [column])[0].select("id", "name")
 
 
-def append_facts(store: Store, rows: DataFrame, proxies=None) -> tuple[DataFrame, dict]:
+def append_facts(store: Store, rows: DataFrame) -> tuple[DataFrame, dict]:
     """Append encoded facts, partitioned by proxy and day.
 
     The rows are checkpointed first: they are usually derived from the fact
     table itself (the replay guard reads it), and a recomputation after the
     append must not see the new files.  Returns the appended rows and their
-    count per proxy; with the batch's ``proxies`` given, the counts are
-    observed while the checkpoint is written instead of by a job of their
-    own."""
-    rows = rows.select(*schemas.columns(schemas.TRAFFIC))
-    if proxies:
-        observed = Observation("appended")
-        metrics = [F.count_if(F.col("numproxy") == F.lit(p)).alias(f"proxy_{p}") for p in sorted(proxies)]
-        rows = rows.observe(observed, *metrics).checkpoint(eager=True)
-        values = observed.get
-        added = {p: values[f"proxy_{p}"] for p in sorted(proxies)}
-    else:
-        rows = rows.checkpoint(eager=True)
-        added = {r["numproxy"]: r["n"] for r in
-                 rows.groupBy("numproxy").agg(F.count(F.lit(1)).alias("n")).collect()}
+    count per proxy (counted from the checkpoint)."""
+    rows = rows.select(*schemas.columns(schemas.TRAFFIC)).checkpoint(eager=True)
+    added = {r["numproxy"]: r["n"] for r in
+             rows.groupBy("numproxy").agg(F.count(F.lit(1)).alias("n")).collect()}
     if any(added.values()):
         store.append("traffic", rows)
     return rows, added
