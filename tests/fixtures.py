@@ -19,9 +19,3 @@ def lines_df(spark, values, proxy=1, file_name=None, first_line=1):
     rows = [(proxy, file_name, first_line + i, v) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, schemas.LINES)
 
-
-def union_lines(*frames):
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -1,6 +1,5 @@
 import zlib
 
-import pytest
 from pyspark.sql import functions as F
 
 from trafficlake.functions import (

@@ -7,7 +7,6 @@ from trafficlake.operators import dimensions
 from trafficlake.operators.rollups import user_site_hour_from_logs
 from trafficlake.operators.logs import parse_access_log
 from trafficlake.plans.loader import IncrementalLoader
-from trafficlake.sources.logfiles import read_lines
 from trafficlake.sources.store import Store
 from trafficlake.streaming.ingest import start_ingest_stream
 from trafficlake.streaming.rollup import read_user_hour_rollup, start_user_hour_rollup

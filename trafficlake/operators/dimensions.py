@@ -9,8 +9,7 @@ space matter).
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlake import schemas
-from trafficlake.operators.joins import broadcast_if_rows, broadcast_if_small
+from trafficlake.operators.joins import broadcast_if_rows
 
 DICTIONARY_COLUMNS = ["httpstatus", "ipaddress", "login"]
 

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlake import schemas
-from trafficlake.functions import run_message, utc_day
+from trafficlake.functions import run_message
 from trafficlake.operators import dimensions, incremental, logs
 from trafficlake.operators.rollups import rollups_of
 from trafficlake.sources.balance import spread
