@@ -54,3 +54,14 @@ def test_rollup_window_takes_whole_days(spark):
     assert last == {1: 86400}
     kept = sorted(str(r["date"]) for r in incremental.filter_rollup_window(stored, rollup).collect())
     assert kept == ["3.000", "86400.000", "90000.000"]
+
+
+def test_cursors_from_partitions_equal_full_scans(spark):
+    from tests.conftest import data_dir
+    from trafficlake.sources.store import Store
+    given = Store(spark, f"{data_dir()}/sf0.01")
+    traffic, rollup = given.read("traffic"), given.read("quick_rollup")
+    full = incremental.collect_cursor(incremental.high_watermark(traffic), "watermark")
+    assert incremental.latest_watermarks(traffic) == full
+    days = incremental.collect_cursor(incremental.last_rollup_day(rollup), "last_day")
+    assert incremental.latest_rollup_days(rollup) == days

@@ -77,3 +77,12 @@ def test_no_python_in_hot_paths(spark, store):
     for df in frames:
         text = plan(df)
         assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_watermark_reads_one_day_per_proxy(spark, store):
+    from pyspark.sql import functions as F
+    traffic = store.read("traffic")
+    marks = incremental.latest_watermarks(traffic)
+    assert marks == {1: Decimal("1704412800.000"), 2: Decimal("1704412800.000")}
+    newest = incremental.per_proxy({1: incremental.EPOCH}, lambda d: F.col("day") == F.lit(d), False)
+    assert "PartitionFilters: [CASE WHEN" in plan(traffic.where(newest))

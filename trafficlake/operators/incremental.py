@@ -7,6 +7,8 @@ one value per proxy, so they are collected to the driver and turned into
 literal per-proxy filters, which prune partitions of the stored tables.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from trafficlake import schemas
 from trafficlake.functions import day_floor, utc_day
 from trafficlake.operators.joins import per_proxy
 
+EPOCH = datetime.date(1970, 1, 1)
+
 MAX_PROXIES = 100_000
 """Cursors are collected to the driver; a store never has more proxies."""
 
@@ -45,6 +49,28 @@ def watermark_column(marks: dict) -> F.Column:
                      lambda w: w, None).cast(schemas.DATE_TYPE)
 
 
+def latest_watermarks(traffic: DataFrame) -> dict:
+    """``{numproxy: watermark}`` of a fact table partitioned by day.
+
+    Equal to collecting ``high_watermark``, but cheaper on a large store:
+    the newest ``day`` per proxy needs only partition values, and the
+    newest ``date`` is then read from that single day partition of each
+    proxy (``day`` is the UTC day of ``date``)."""
+    last_days = collect_cursor(traffic.groupBy("numproxy").agg(F.max("day").alias("_d")), "_d")
+    if not last_days:
+        return {}
+    newest = per_proxy(last_days, lambda d: F.col("day") == F.lit(d), False)
+    return collect_cursor(traffic.where(newest).groupBy("numproxy").agg(F.max("date").alias("_w")), "_w")
+
+
+def latest_rollup_days(rollup: DataFrame) -> dict:
+    """``{numproxy: last_day}`` of a summary table partitioned by day: the
+    epoch second that starts each proxy's newest summarised day, read from
+    partition values only."""
+    days = collect_cursor(rollup.groupBy("numproxy").agg(F.max("day").alias("_d")), "_d")
+    return {p: (d - EPOCH).days * 86400 for p, d in days.items() if d is not None}
+
+
 def with_watermark(records: DataFrame, traffic: DataFrame) -> DataFrame:
     """Add each record's proxy watermark (null for a proxy without facts).
 

@@ -47,7 +47,7 @@ def classify_batch(lines: DataFrame, traffic: DataFrame, marks: dict | None = No
     than the proxy's watermark) and ``new``.  ``marks`` are the collected
     watermarks, read from ``traffic`` when not given."""
     if marks is None:
-        marks = incremental.collect_cursor(incremental.high_watermark(traffic), "watermark")
+        marks = incremental.latest_watermarks(traffic)
     classified = logs.classify_lines(lines).withColumn("watermark", incremental.watermark_column(marks))
     status = F.when(F.col("status") != logs.ACCEPTED, F.col("status")) \
         .when(incremental.is_new(), F.lit(NEW)).otherwise(F.lit(LATE))
@@ -140,7 +140,7 @@ class IncrementalLoader:
         """Load a batch of raw lines (``numproxy, file_name, line_no, value``)."""
         started = int(time.time())
         self.finish_held_batch()
-        marks = incremental.collect_cursor(incremental.high_watermark(self.store.read("traffic")), "watermark")
+        marks = incremental.latest_watermarks(self.store.read("traffic"))
         classified, counts = self.stage(lines, marks)
         try:
             appended, added = self.load_staged()
@@ -307,7 +307,7 @@ def refresh_rollups(store: Store, proxies=None) -> None:
     without facts keep their summaries."""
     rollup = store.read("quick_rollup")
     traffic = store.read("traffic")
-    last_days = incremental.collect_cursor(incremental.last_rollup_day(rollup), "last_day")
+    last_days = incremental.latest_rollup_days(rollup)
     if proxies is None:
         proxies = [r["numproxy"] for r in traffic.select("numproxy").distinct().collect()]
     proxies = sorted(set(p for p in proxies if p is not None))
