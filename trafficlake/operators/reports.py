@@ -228,6 +228,15 @@ def login_daily_from_rollup(rollup: DataFrame) -> DataFrame:
         F.sum("sizeinbytes").alias("sizeinbytes"), F.count(F.lit(1)).alias("entries"))
 
 
+def login_site_daily_from_rollup(rollup: DataFrame) -> DataFrame:
+    """Daily bytes and stored rows per proxy, login id and site key, from
+    the user-hour summaries (``par`` 1) as stored: which sites each user
+    used on a day, without touching the facts."""
+    rows = rollup.where(F.col("par") == 1)
+    return rows.groupBy("numproxy", _day(rows), "login", "site").agg(
+        F.sum("sizeinbytes").alias("sizeinbytes"), F.count(F.lit(1)).alias("entries"))
+
+
 def site_daily_from_rollup(rollup: DataFrame) -> DataFrame:
     """Daily bytes and stored rows per proxy and site key, from the site
     summaries (``par`` 2) as stored."""

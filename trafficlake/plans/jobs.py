@@ -197,6 +197,10 @@ def login_daily_from_rollup(spark, folder):
     return reports.login_daily_from_rollup(tables(spark, folder).read("quick_rollup"))
 
 
+def login_site_daily_from_rollup(spark, folder):
+    return reports.login_site_daily_from_rollup(tables(spark, folder).read("quick_rollup"))
+
+
 def site_daily_from_rollup(spark, folder):
     return reports.site_daily_from_rollup(tables(spark, folder).read("quick_rollup"))
 

@@ -284,6 +284,12 @@ SELECT numproxy, {_day('date')} AS day, login, CAST(sum(sizeinbytes) AS BIGINT)
 FROM quick_rollup WHERE par = 1 GROUP BY ALL
 """
 
+LOGIN_SITE_DAILY_FROM_ROLLUP_SQL = f"""
+SELECT numproxy, {_day('date')} AS day, login, site, CAST(sum(sizeinbytes) AS BIGINT) AS sizeinbytes,
+       count(*) AS entries
+FROM quick_rollup WHERE par = 1 GROUP BY ALL
+"""
+
 SITE_DAILY_FROM_ROLLUP_SQL = f"""
 SELECT numproxy, {_day('date')} AS day, site, CAST(sum(sizeinbytes) AS BIGINT) AS sizeinbytes,
        count(*) AS entries
