@@ -142,8 +142,12 @@ class IncrementalLoader:
         self.finish_held_batch()
         marks = incremental.latest_watermarks(self.store.read("traffic"))
         classified, counts = self.stage(lines, marks)
+        staged = [proxy for proxy, c in counts.items() if c["new"]]
         try:
-            appended, added = self.load_staged()
+            if staged:
+                appended, added = self.load_staged()
+            else:
+                appended, added = self.spark.createDataFrame([], schemas.TRAFFIC), {}
             refresh_rollups(self.store, proxies=set(marks) | set(added))
         finally:
             classified.unpersist()
@@ -154,7 +158,7 @@ class IncrementalLoader:
         ended = int(time.time())
         report = LoadReport(started, ended, counts, appended)
         self.append_run_log(started, ended, report.lines_read, report.added)
-        self.clear_staging(list(counts))
+        self.clear_staging(staged)
         return report
 
     # --- steps ------------------------------------------------------------
@@ -187,8 +191,10 @@ class IncrementalLoader:
         # the earliest new record per proxy starts the replay guard's window
         self._earliest = {r["numproxy"]: r["first_new"] for r in rows
                           if r["numproxy"] is not None and r["first_new"] is not None}
-        self.store.append("rejects", logs.rejected_lines(classified))
-        self.store.append("staging", new_records(classified))
+        if any(c["rejected"] for c in counts.values()):
+            self.store.append("rejects", logs.rejected_lines(classified))
+        if any(c["new"] for c in counts.values()):
+            self.store.append("staging", new_records(classified))
         return classified, counts
 
     def extend_dictionaries(self, staged: DataFrame) -> tuple[dict, dict]:
