@@ -6,6 +6,9 @@ task slots, the rows are spread round-robin before the CPU-heavy work
 (regular expressions, hashing, partial aggregation).  Large inputs already
 have many more partitions than slots and pass through unchanged, so no
 shuffle is added where the scan itself is parallel.
+
+Apply it to scans only: finding the partition count of a plan with shuffles
+would run those shuffles early.
 """
 
 from pyspark.sql import DataFrame
