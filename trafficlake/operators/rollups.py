@@ -67,8 +67,31 @@ def combine_rollups(user_hour: DataFrame, site: DataFrame) -> DataFrame:
 
 
 def rollups_of(traffic: DataFrame) -> DataFrame:
-    """Both summary grains of a set of facts, ready to store."""
-    return combine_rollups(rollup_user_hour(traffic), rollup_site(traffic))
+    """Both summary grains of a set of facts, ready to store.
+
+    Equal to ``combine_rollups(rollup_user_hour(f), rollup_site(f))`` but
+    computed in one pass over the facts: a single aggregation over two
+    grouping sets, told apart by whether ``date`` is one of the keys."""
+    user_hour_keys = ["numproxy", "_key", "_hour", "login", "ipaddress", "httpstatus"]
+    site_keys = ["numproxy", "date", "site"]
+    keyed = traffic.select(
+        "numproxy", "date", "site", "sizeinbytes", "login", "ipaddress", "httpstatus",
+        site_key(F.col("site")).alias("_key"), hour_index(F.col("date")).alias("_hour"))
+    both = keyed.groupingSets([user_hour_keys, site_keys], *user_hour_keys, "date", "site").agg(
+        F.min("date").alias("_first"), F.sum("sizeinbytes").alias("sizeinbytes"),
+        F.grouping("date").alias("_user_hour"))
+    user_hour = F.col("_user_hour") == 1
+    zero = F.lit(0).cast("bigint")
+    out = both.select(
+        F.when(user_hour, F.col("_first")).otherwise(F.col("date")).alias("date"),
+        F.when(user_hour, F.col("login")).otherwise(zero).alias("login"),
+        F.when(user_hour, F.col("ipaddress")).otherwise(zero).alias("ipaddress"),
+        "sizeinbytes",
+        F.when(user_hour, F.col("_key")).otherwise(site_key(F.col("site"))).alias("site"),
+        F.when(user_hour, F.col("httpstatus")).alias("httpstatus"),
+        F.when(user_hour, F.lit(USER_HOUR)).otherwise(F.lit(SITE)).alias("par"),
+        "numproxy")
+    return out.withColumn("day", utc_day(F.col("date")))
 
 
 def user_site_hour_from_logs(records: DataFrame) -> DataFrame:
