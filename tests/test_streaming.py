@@ -78,3 +78,25 @@ def test_tail_picks_up_appended_lines(spark, scratch):
     traffic = store.read("traffic")
     assert traffic.count() == 6 and traffic.agg(F.sum("sizeinbytes")).first()[0] == 6300
     assert {r["numproxy"] for r in traffic.collect()} == {3}
+
+
+def test_tail_ranges_deliver_each_complete_line_once(scratch):
+    from trafficlake.streaming.tail import LogTailReader
+    path = scratch + "/t/proxy5/access.log"
+    lines = [f"line {i} " + "x" * (i % 17) for i in range(200)] + ["crlf line\r", "", "last"]
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "wb") as fh:
+        fh.write(("\n".join(lines) + "\n").encode())
+        fh.write(b"partial line without end")
+    reader = LogTailReader({"path": scratch + "/t/**/access.log", "root": scratch + "/t", "rangeBytes": "37"})
+    start, end = reader.initialOffset(), reader.latestOffset()
+    parts = reader.partitions(start, end)
+    assert len(parts) > 10
+    rows = [row for part in parts for row in reader.read(part)]
+    assert [r[3] for r in rows] == [v[:-1] if v.endswith("\r") else v for v in lines]
+    assert {r[0] for r in rows} == {5} and {r[1] for r in rows} == {"/proxy5/access.log"}
+    assert [r[2] for r in rows] == sorted(r[2] for r in rows)
+    with open(path, "ab") as fh:
+        fh.write(b" now ended\nnext\n")
+    more = [row for part in reader.partitions(end, reader.latestOffset()) for row in reader.read(part)]
+    assert [r[3] for r in more] == ["partial line without end now ended", "next"]
