@@ -312,11 +312,10 @@ FROM runs
 """
 
 LARGEST_TRANSFERS_SQL = """
-WITH threshold AS (
-  SELECT min(sizeinbytes) AS v FROM (
-    SELECT sizeinbytes FROM traffic WHERE sizeinbytes IS NOT NULL ORDER BY sizeinbytes DESC LIMIT 100)
-)
-SELECT t.* FROM traffic t, threshold WHERE t.sizeinbytes >= threshold.v
+SELECT * FROM traffic
+WHERE sizeinbytes >= (
+  SELECT min(sizeinbytes) FROM (
+    SELECT sizeinbytes FROM traffic WHERE sizeinbytes IS NOT NULL ORDER BY sizeinbytes DESC LIMIT 100))
 """
 
 HOURLY_LOAD_PROFILE_SQL = f"""
