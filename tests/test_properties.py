@@ -120,3 +120,22 @@ def test_run_stats_add_up(spark):
         assert r["lines_read"] == r["blank"] + r["rejected"] + r["late"] + r["replayed"] + r["added"]
     guarded = jobs.replay_guard(spark, folder).groupBy("numproxy").agg(F.count("*").alias("n")).collect()
     assert {r["numproxy"]: r["added"] for r in stats if r["added"]} == {r["numproxy"]: r["n"] for r in guarded}
+
+
+# Every Unicode White_Space character, by code point.
+WHITE_SPACE = ([chr(c) for c in range(0x09, 0x0E)] + ["\u0020", "\u0085", "\u00a0", "\u1680"]
+               + [chr(c) for c in range(0x2000, 0x200B)]
+               + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"])
+
+
+def test_split_fields_matches_white_space_model(spark):
+    from trafficlake.functions import split_fields
+    rng = random.Random(11)
+    # non-separators that look like spaces: information separators, zero-width
+    # space, BOM and the Mongolian vowel separator
+    alphabet = WHITE_SPACE + ["a", "Z", "9", "'", "\x1c", "\x1f", "\u200b", "\ufeff", "\u180e", "\u00e9"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    pattern = re.compile("[^" + re.escape("".join(WHITE_SPACE)) + "]+")
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    got = [list(r[0]) for r in df.select(split_fields(F.col("value"))).collect()]
+    assert got == [pattern.findall(t) for t in texts]
