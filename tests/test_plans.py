@@ -86,3 +86,18 @@ def test_watermark_reads_one_day_per_proxy(spark, store):
     assert marks == {1: Decimal("1704412800.000"), 2: Decimal("1704412800.000")}
     newest = incremental.per_proxy({1: incremental.EPOCH}, lambda d: F.col("day") == F.lit(d), False)
     assert "PartitionFilters: [CASE WHEN" in plan(traffic.where(newest))
+
+
+def test_broadcast_only_below_the_size_check(spark):
+    from trafficlake.operators.joins import broadcast_if_rows, broadcast_if_small
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_small(small, max_rows=100), "k"))
+        assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_small(small, max_rows=5), "k"))
+        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_rows(small, 10, max_rows=10), "k"))
+        assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_rows(small, 11, max_rows=10), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
