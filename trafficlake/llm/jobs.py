@@ -5,9 +5,10 @@ Every job takes ``(spark, folder)``, where ``folder`` holds the tables as
 in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trafficlake.llm import byte_bpe, exact, packing, token_counts, token_files
+from trafficlake.llm import byte_bpe, exact, grid_join, packing, quality, repeats, simhash, token_counts, token_files
 from trafficlake.llm.words import default_tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -41,3 +42,35 @@ def token_files_read_back(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Size in bytes and tokens of every document."""
     return token_counts.count_tokens(table(spark, folder, "documents"), default_tokenizer(WORD_TOKENIZER))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding its near-duplicates' number and its group."""
+    return grid_join.near_embeddings(table(spark, folder, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document its SimHash fingerprint and its group."""
+    return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def held_out(id: str = "doc_id") -> Column:
+    """The third of documents whose labels no model sees."""
+    return F.crc32(F.col(id).cast("string")) % 3 == 1
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
+    labels = table(spark, folder, "labels").where(~held_out())
+    return quality.fit_quality(table(spark, folder, "documents"), labels)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document."""
+    scores = quality.score_quality(table(spark, folder, "documents"), quality_model(spark, folder))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes or more
+    that occur more than once."""
+    return repeats.removal_report(table(spark, folder, "documents"))
