@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["access_lines", "traffic", "quick_rollup", "dim_login", "dim_ipaddress",
-          "dim_httpstatus", "run_log"]
+          "dim_httpstatus", "run_log", "rejects"]
 
 
 def duckdb_rows(folder: str, sql: str):

@@ -130,3 +130,31 @@ def test_quarantine_and_counts(spark, store):
     assert report.counts[1] == {"lines_read": 9, "blank": 1, "rejected": 2, "late": 0, "replayed": 0, "added": 6}
     reasons = sorted(r["reason"] for r in store.read("rejects").collect())
     assert reasons == ["bad_date", "too_few_fields"]
+
+
+def test_rerun_keeps_the_quarantine(spark, store):
+    values = GOLDEN_LOG[:2] + ["made-up bad line"] + GOLDEN_LOG[2:]
+    for _ in range(3):
+        load(spark, store, values)
+    assert [r["value"] for r in store.read("rejects").collect()] == ["made-up bad line"]
+
+
+def test_lines_without_a_proxy_are_quarantined_once(spark, store):
+    for _ in range(2):
+        load(spark, store, GOLDEN_LOG, proxy=None)
+        load(spark, store, GOLDEN_LOG, proxy=2)
+    assert {r["reason"] for r in store.read("rejects").collect()} == {"no_proxy"}
+    assert store.read("rejects").count() == 6 and store.read("staging").count() == 0
+    assert {r["numproxy"] for r in store.read("traffic").collect()} == {2} and store.read("traffic").count() == 6
+
+
+def test_summaries_cut_short_are_completed(spark, store, scratch):
+    whole = Store(spark, scratch + "/whole")
+    load(spark, whole, GOLDEN_LOG)
+    loader = IncrementalLoader(spark, store)
+    loader.stage(lines_df(spark, GOLDEN_LOG))
+    loader.load_staged()
+    newest = whole.read("quick_rollup").agg(F.max("day")).first()[0]
+    store.append("quick_rollup", whole.read("quick_rollup").where(F.col("day") == newest))
+    load(spark, store, GOLDEN_LOG)
+    assert rollup_bytes(store) == rollup_bytes(whole)

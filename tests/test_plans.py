@@ -46,7 +46,7 @@ def test_replay_guard_scans_only_recent_days(spark, store):
     batch = store.read("traffic").where("day = '2024-01-05'")
     guarded = incremental.replay_guard(batch, store.read("traffic"))
     text = plan(guarded)
-    assert "PartitionFilters: [CASE WHEN" in text
+    assert "PartitionFilters: [isnotnull(day" in text and ">= 2024-01-05)" in text
     assert "GreaterThanOrEqual(date," in text
     assert guarded.count() == 0
 

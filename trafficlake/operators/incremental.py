@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 
 from trafficlake import schemas
 from trafficlake.functions import day_floor, utc_day
-from trafficlake.operators.joins import per_proxy
+from trafficlake.operators.joins import broadcast_if_small, per_proxy
 
 EPOCH = datetime.date(1970, 1, 1)
 
-MAX_PROXIES = 100_000
-"""Cursors are collected to the driver; a store never has more proxies."""
-
 
 def high_watermark(traffic: DataFrame) -> DataFrame:
     """Newest stored request time per proxy: ``numproxy, watermark``."""
@@ -36,10 +33,7 @@ def last_rollup_day(rollup: DataFrame) -> DataFrame:
 
 def collect_cursor(cursor: DataFrame, value: str) -> dict:
     """A per-proxy cursor as ``{numproxy: value}`` (one row per proxy)."""
-    rows = cursor.limit(MAX_PROXIES + 1).collect()
-    if len(rows) > MAX_PROXIES:
-        raise ValueError(f"more than {MAX_PROXIES} proxies in one store")
-    return {r["numproxy"]: r[value] for r in rows if r["numproxy"] is not None}
+    return {r["numproxy"]: r[value] for r in cursor.collect() if r["numproxy"] is not None}
 
 
 def watermark_column(marks: dict) -> F.Column:
@@ -72,12 +66,8 @@ def latest_rollup_days(rollup: DataFrame) -> dict:
 
 
 def with_watermark(records: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Add each record's proxy watermark (null for a proxy without facts).
-
-    The watermarks (one per proxy) are collected and applied as literals, so
-    the records are neither joined nor shuffled."""
-    marks = collect_cursor(high_watermark(traffic), "watermark")
-    return records.withColumn("watermark", watermark_column(marks))
+    """Add each record's proxy watermark (null for a proxy without facts)."""
+    return records.join(broadcast_if_small(high_watermark(traffic)), "numproxy", "left")
 
 
 def is_new(date_col="date", mark_col="watermark"):
@@ -170,33 +160,29 @@ def _expand_counts(counted: DataFrame, cols, count_col: str) -> DataFrame:
             .drop("_copy"))
 
 
-def replay_guard(encoded: DataFrame, traffic: DataFrame, earliest: dict | None = None) -> DataFrame:
+def replay_guard(encoded: DataFrame, traffic: DataFrame, earliest=None) -> DataFrame:
     """Drop encoded rows that an earlier load of the same proxy stored.
 
-    Per proxy, E is the earliest date among its encoded rows and S its
-    stored facts dated ``>= E``.  The result is the multiset difference
-    encoded - S over all ten columns, nulls equal to nulls: a row present b
-    times in the batch and s times in S is kept ``max(b - s, 0)`` times, so
-    genuine identical requests in one batch survive while a re-loaded batch
-    adds nothing.  Both sides are first reduced to one row per distinct row
-    with its count, so groups of copies never meet in one task.  ``earliest``
-    (E per proxy) may be passed when known, e.g. from the unencoded batch.
+    The result is the multiset difference of the batch and the stored facts
+    over all ten columns, nulls equal to nulls: a row present b times in the
+    batch and s times in the store is kept ``max(b - s, 0)`` times, so genuine
+    identical requests in one batch survive while a re-loaded batch adds
+    nothing.  Both sides are counted together in one grouping, which reduces
+    copies before the shuffle.  ``earliest``, the date of the first encoded
+    row, may be passed when known; older facts are not read.
     """
     cols = schemas.columns(schemas.TRAFFIC)
     encoded = encoded.select(*cols)
     if earliest is None:
-        earliest = collect_cursor(encoded.groupBy("numproxy").agg(F.min("date").alias("first")), "first")
-    if not earliest:
+        earliest = encoded.agg(F.min("date")).first()[0]
+    if earliest is None:
         return encoded.limit(0)
 
-    stored = traffic.select(*cols).where(since_condition(earliest, False))
-    batch_counts = encoded.groupBy(*cols).agg(F.count(F.lit(1)).alias("_b"))
-    stored_counts = stored.groupBy(*cols).agg(F.count(F.lit(1)).alias("_s"))
-    cond = [batch_counts[c].eqNullSafe(stored_counts[c]) for c in cols]
-    kept = (batch_counts.join(stored_counts, cond, "left")
-            .select(*[batch_counts[c] for c in cols],
-                    (batch_counts["_b"] - F.coalesce(stored_counts["_s"], F.lit(0))).alias("_keep"))
-            .where(F.col("_keep") > 0))
+    first_day = F.date_from_unix_date(F.lit(int(earliest) // 86400).cast("int"))
+    stored = traffic.select(*cols).where(
+        (F.col("day") >= first_day) & (F.col("date") >= F.lit(earliest).cast(schemas.DATE_TYPE)))
+    both = encoded.withColumn("_one", F.lit(1)).unionByName(stored.withColumn("_one", F.lit(-1)))
+    kept = both.groupBy(*cols).agg(F.sum("_one").alias("_keep")).where("_keep > 0")
     return _expand_counts(kept, cols, "_keep")
 
 

@@ -22,6 +22,7 @@ SIZE_PATTERN = r"^-?[0-9]+\z"
 
 BLANK, REJECTED, ACCEPTED = "blank", "rejected", "accepted"
 TOO_FEW_FIELDS, BAD_DATE, BAD_SIZE = "too_few_fields", "bad_date", "bad_size"
+NO_PROXY = "no_proxy"
 
 FIELD_POSITIONS = {
     "date": 0, "ipaddress": 2, "httpstatus": 3, "sizeinbytes": 4,
@@ -62,7 +63,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     size_text = field("sizeinbytes")
     size = F.when(size_text.rlike(SIZE_PATTERN), size_text.try_cast("bigint"))
     date_text = field("date")
+    # Every stored table is kept by proxy, so a line without one cannot be loaded.
+    lost = F.col("numproxy").isNull() if "numproxy" in keys else F.lit(False)
     reason = (F.when(F.col("value") == "", F.lit(None).cast("string"))
+              .when(lost, F.lit(NO_PROXY))
               .when(F.size("_fields") < MIN_FIELDS, F.lit(TOO_FEW_FIELDS))
               .when(~date_text.rlike(DATE_PATTERN), F.lit(BAD_DATE))
               .when(size.isNull(), F.lit(BAD_SIZE)))
@@ -102,7 +106,7 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
 
 def split_rejects(lines: DataFrame) -> DataFrame:
     """Unusable, non-empty lines with the first failed check as ``reason``:
-    ``too_few_fields``, ``bad_date`` or ``bad_size``."""
+    ``no_proxy``, ``too_few_fields``, ``bad_date`` or ``bad_size``."""
     return rejected_lines(classify_lines(lines))
 
 

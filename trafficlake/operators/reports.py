@@ -322,3 +322,47 @@ def crc_collision_audit(traffic: DataFrame) -> DataFrame:
     return colliding.groupBy("crc32").agg(
         F.array_sort(F.collect_list("site_key")).alias("keys"),
         F.count(F.lit(1)).cast("int").alias("n"))
+
+
+def rejects_trend(rejects: DataFrame) -> DataFrame:
+    """Rejected lines per proxy, day of the log file and reason.  A line that
+    repeated loads stored again counts once."""
+    lines = rejects.select("numproxy", "day", "reason", "file_name", "line_no").distinct()
+    return lines.groupBy("numproxy", "day", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+
+
+SESSION_GAP = 1800
+"""Seconds without a request after which the next one starts a session."""
+
+
+def user_sessions(traffic: DataFrame, dim_login: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Browsing sessions per user over all proxies and client addresses.
+
+    Requests are first joined into sessions within each day, which splits busy
+    users over tasks; then a user's neighbouring sessions are joined."""
+    names = dim_login.where("name != '-'").select(F.col("id").alias("login"), F.col("name"))
+    requests = (traffic.join(broadcast_if_small(names), "login")
+                .groupBy("name", "date").agg(F.count(F.lit(1)).alias("requests"), F.sum("sizeinbytes").alias("sizeinbytes"))
+                .withColumn("day", _day_of_date()))
+    first = requests.select("name", "day", F.col("date").alias("session_start"), F.col("date").alias("session_end"),
+                            "requests", "sizeinbytes")
+    found = _join_sessions(_join_sessions(first, ["name", "day"], gap), ["name"], gap)
+    return found.select(
+        F.col("name").alias("login"), "session_start", "session_end",
+        (F.col("session_end") - F.col("session_start")).cast("decimal(13,3)").alias("seconds"),
+        "requests", "sizeinbytes")
+
+
+def _day_of_date() -> F.Column:
+    return F.floor(F.col("date") / 86400)
+
+
+def _join_sessions(parts: DataFrame, keys: list, gap: int) -> DataFrame:
+    """Sessions of the same ``keys`` at most ``gap`` seconds apart as one."""
+    order = Window.partitionBy(*keys).orderBy("session_start")
+    apart = F.col("session_start") - F.lag("session_end").over(order) > gap
+    numbered = parts.withColumn("_new", F.coalesce(apart, F.lit(False)).cast("int"))
+    numbered = numbered.withColumn("_session", F.sum("_new").over(order))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("requests").alias("requests"), F.sum("sizeinbytes").alias("sizeinbytes")).drop("_session")

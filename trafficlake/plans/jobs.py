@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from trafficlake import schemas
 from trafficlake.operators import dimensions, incremental, logs, reports, rollups
 from trafficlake.plans import loader
-from trafficlake.sources.balance import spread
 from trafficlake.sources.store import Store
 from trafficlake.sources.workspace import new_folder
 
@@ -26,11 +25,11 @@ def tables(spark: SparkSession, folder: str) -> Store:
 
 
 def _lines(spark, folder) -> DataFrame:
-    return spread(spark.read.parquet(f"{folder}/access_lines.parquet").select(*schemas.columns(schemas.LINES)))
+    return spark.read.parquet(f"{folder}/access_lines.parquet").select(*schemas.columns(schemas.LINES))
 
 
 def _traffic(spark, folder) -> DataFrame:
-    return spread(tables(spark, folder).read("traffic"))
+    return tables(spark, folder).read("traffic")
 
 
 def _dims(spark, folder) -> dict:
@@ -126,7 +125,7 @@ def encode_traffic(spark, folder):
 
 def replay_guard(spark, folder):
     batch = new_batch(spark, folder)
-    earliest = incremental.collect_cursor(batch.groupBy("numproxy").agg(F.min("date").alias("first")), "first")
+    earliest = batch.agg(F.min("date")).first()[0]
     encoded = dimensions.encode_traffic(batch, _dims(spark, folder))
     return incremental.replay_guard(encoded, _traffic(spark, folder), earliest)
 
@@ -344,3 +343,11 @@ def decoded_rollups(store: Store) -> DataFrame:
           for c in rollup.columns])
     cols = ["numproxy", "par", "date", "site", "login", "ipaddress", "httpstatus", "sizeinbytes"]
     return user_hour.select(*cols).unionByName(site.select(*cols))
+
+
+def rejects_trend(spark, folder):
+    return reports.rejects_trend(spark.read.parquet(f"{folder}/rejects.parquet"))
+
+
+def user_sessions(spark, folder):
+    return reports.user_sessions(_traffic(spark, folder), _dims(spark, folder)["login"])

@@ -167,12 +167,14 @@ class IncrementalLoader:
         if not self.store.exists("staging"):
             return False
         staged = self.store.read("staging")
-        proxies = [r["numproxy"] for r in staged.select("numproxy").distinct().collect()]
-        if not proxies:
+        earliest = incremental.collect_cursor(
+            staged.groupBy("numproxy").agg(F.min("date").alias("first")), "first")
+        if not earliest:
             return False
         self.load_staged()
-        self.refresh_rollups()
-        self.clear_staging(proxies)
+        # The interrupted run may have replaced only some days' summaries.
+        refresh_rollups(self.store, since=earliest)
+        self.clear_staging(earliest)
         return True
 
     def stage(self, lines: DataFrame, marks: dict | None = None) -> tuple[DataFrame, dict]:
@@ -191,7 +193,7 @@ class IncrementalLoader:
         self._earliest = {r["numproxy"]: r["first_new"] for r in rows
                           if r["numproxy"] is not None and r["first_new"] is not None}
         if any(c["rejected"] for c in counts.values()):
-            self.store.append("rejects", logs.rejected_lines(classified))
+            append_rejects(self.store, logs.rejected_lines(classified))
         if any(c["new"] for c in counts.values()):
             self.store.append("staging", new_records(classified))
         return classified, counts
@@ -211,7 +213,7 @@ class IncrementalLoader:
         self._earliest = None
         dims, sizes = self.extend_dictionaries(staged)
         encoded = dimensions.encode_traffic(staged, dims, sizes)
-        guarded = incremental.replay_guard(encoded, self.store.read("traffic"), earliest)
+        guarded = incremental.replay_guard(encoded, self.store.read("traffic"), min(earliest.values(), default=None))
         return append_facts(self.store, guarded)
 
     def refresh_rollups(self) -> None:
@@ -230,6 +232,14 @@ class IncrementalLoader:
             self.store.clear_partition("staging", {"numproxy": proxy})
 
 
+def append_rejects(store: Store, rejects: DataFrame) -> None:
+    """Quarantine rejected lines, except those that an earlier load stored."""
+    stored = store.read("rejects")
+    same = [rejects[c].eqNullSafe(stored[c]) for c in [*logs.LINE_KEYS, "value"]]
+    # Checkpointed: the rows depend on the table they are added to.
+    store.append("rejects", rejects.join(stored, same, "left_anti").checkpoint(eager=True))
+
+
 def _zero_counts() -> dict:
     return {"lines_read": 0, "blank": 0, "rejected": 0, "late": 0, "new": 0, "added": 0}
 
@@ -305,14 +315,18 @@ def replace_rollup_tail(store: Store, rows: DataFrame, last_days: dict, proxies,
         store.clear_partition("quick_rollup", {"numproxy": proxy, "day": day.isoformat()})
 
 
-def refresh_rollups(store: Store, proxies=None) -> None:
+def refresh_rollups(store: Store, proxies=None, since: dict | None = None) -> None:
     """Replace each proxy's summaries from its last summarised day on by
     ``combine_rollups`` over its facts from that day.  ``proxies`` are the
     proxies with facts (found from the facts when not given); proxies
-    without facts keep their summaries."""
+    without facts keep their summaries.  ``since`` names a date per proxy from
+    whose day on summaries are recomputed even if later ones exist."""
     rollup = store.read("quick_rollup")
     traffic = store.read("traffic")
     last_days = incremental.latest_rollup_days(rollup)
+    for proxy, date in (since or {}).items():
+        if proxy in last_days:
+            last_days[proxy] = min(last_days[proxy], int(date) // 86400 * 86400)
     if proxies is None:
         proxies = [r["numproxy"] for r in traffic.select("numproxy").distinct().collect()]
     proxies = sorted(set(p for p in proxies if p is not None))

@@ -463,3 +463,24 @@ UNION ALL
 SELECT numproxy, 2, date, {_site_key('site')}, NULL, NULL, NULL, CAST(sum(sizeinbytes) AS BIGINT)
 FROM parsed GROUP BY numproxy, date, site
 """
+
+REJECTS_TREND_SQL = """
+SELECT numproxy, day, reason, count(*) AS rejected
+FROM (SELECT DISTINCT numproxy, day, reason, file_name, line_no FROM rejects)
+GROUP BY numproxy, day, reason
+"""
+
+USER_SESSIONS_SQL = """
+WITH requests AS (
+    SELECT d.name AS login, t.date, t.sizeinbytes
+    FROM traffic t JOIN dim_login d ON t.login = d.id WHERE d.name <> '-'),
+marked AS (
+    SELECT *, CASE WHEN date - lag(date) OVER (PARTITION BY login ORDER BY date) > 1800 THEN 1 ELSE 0 END AS new
+    FROM requests),
+numbered AS (
+    SELECT *, sum(new) OVER (PARTITION BY login ORDER BY date RANGE UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT login, min(date) AS session_start, max(date) AS session_end,
+       CAST(max(date) - min(date) AS DECIMAL(13,3)) AS seconds,
+       count(*) AS requests, CAST(sum(sizeinbytes) AS BIGINT) AS sizeinbytes
+FROM numbered GROUP BY login, session
+"""
