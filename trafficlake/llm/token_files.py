@@ -46,6 +46,13 @@ def decode_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
+def few_rows(batches, rows: int = 256):
+    """The batches cut small, since ids take several times a text's memory."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = 1,
                       id: str = "doc_id", text: str = "text") -> None:
     """Encodes every text with the tokenizer at ``path``, appends ``end_id``
@@ -55,7 +62,7 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = 1,
 
     def tokens(batches):
         encoder = WordEncoder(path)
-        for batch in batches:
+        for batch in few_rows(batches):
             ids = [np.append(x, end_id).astype("<u4").tobytes() for x in encoder.encode(batch[1])]
             yield pa.RecordBatch.from_arrays([batch[0], pa.array(ids, pa.binary())], ["id", "ids"])
 
@@ -84,7 +91,7 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = 1,
     shared = spark.sparkContext.broadcast(ranks)
 
     def code(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             ids = [np.frombuffer(x.as_buffer(), "<u4") for x in batch[1]]
             coded = [encode_numbers(shared.value[x]) for x in ids]
             yield pa.RecordBatch.from_arrays(
@@ -118,7 +125,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     token = spark.sparkContext.broadcast(np.array([r["token"] for r in ranks], "<u4"))
 
     def run(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = zip(batch["control"], batch["data"], batch["n_tokens"].to_numpy())
             ids = [token.value[decode_numbers(c.as_buffer(), d.as_buffer(), n)].tobytes() for c, d, n in rows]
             yield pa.RecordBatch.from_arrays(
