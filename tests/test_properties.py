@@ -139,3 +139,15 @@ def test_split_fields_matches_white_space_model(spark):
     df = spark.createDataFrame([(t,) for t in texts], "value string")
     got = [list(r[0]) for r in df.select(split_fields(F.col("value"))).collect()]
     assert got == [pattern.findall(t) for t in texts]
+
+
+def test_distinct_users_of_many_small_sites_are_within_five_percent(spark):
+    from trafficlake.operators.reports import approx_distinct_users_per_site
+    # site n has n % 20 users, each with two requests, and one request without a user
+    traffic = spark.range(5000).selectExpr(
+        "concat('host', id, '/') AS site",
+        "explode(transform(sequence(0, 2 * (id % 20)), i -> if(i = 0, null, id * 1000 + (i + 1) div 2))) AS login")
+    got = approx_distinct_users_per_site(traffic).selectExpr(
+        "cast(substring(site, 5) AS bigint) % 20 AS want", "distinct_logins AS got")
+    assert got.where("abs(got - want) > 0.05 * want").count() == 0
+    assert got.count() == 5000

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from trafficlake import schemas
@@ -10,7 +11,7 @@ from trafficlake.plans.loader import IncrementalLoader
 from trafficlake.sources.store import Store
 from trafficlake.streaming.ingest import start_ingest_stream
 from trafficlake.streaming.rollup import read_user_hour_rollup, start_user_hour_rollup
-from trafficlake.streaming.tail import start_tail_load
+from trafficlake.streaming.tail import LogTailReader, start_tail_load
 from tests.fixtures import GOLDEN_LOG, lines_df
 
 
@@ -80,8 +81,44 @@ def test_tail_picks_up_appended_lines(spark, scratch):
     assert {r["numproxy"] for r in traffic.collect()} == {3}
 
 
+def _rows(reader, parts):
+    return [tuple(row.values()) for part in parts for batch in reader.read(part) for row in batch.to_pylist()]
+
+
+@pytest.mark.parametrize("polled_between", [True, False])
+def test_tail_loses_no_line_when_the_log_is_rotated(scratch, polled_between):
+    folder = scratch + "/r/proxy5"
+    live = folder + "/access.log"
+    _write(folder + "/access.log-1", ["archived before the tail began"])
+    _write(live, [f"old {i}" for i in range(10)])
+    reader = LogTailReader({"path": scratch + "/r/**/access.log", "root": scratch + "/r"})
+    seen, at = [], reader.initialOffset()
+
+    def poll():
+        nonlocal at
+        end = reader.latestOffset()
+        seen.extend(_rows(reader, reader.partitions(at, end)))
+        at = end
+
+    poll()
+    _write(live, [f"old {i}" for i in range(10, 30)], mode="ab")
+    planned = reader.partitions(at, reader.latestOffset())
+    os.rename(live, folder + "/access.log-2")
+    # a range planned before the rename is read from the renamed file
+    assert [r[3] for r in _rows(reader, planned)] == [f"old {i}" for i in range(10, 30)]
+    if polled_between:
+        poll()  # while no file has the live name
+    _write(live, ["new 0"])
+    if polled_between:
+        poll()
+    _write(live, [f"new {i}" for i in range(1, 40)], mode="ab")
+    poll()
+    poll()
+    assert sorted(r[3] for r in seen) == sorted([f"old {i}" for i in range(30)] + [f"new {i}" for i in range(40)])
+    assert {r[1] for r in seen} == {"/proxy5/access.log"}
+
+
 def test_tail_ranges_deliver_each_complete_line_once(scratch):
-    from trafficlake.streaming.tail import LogTailReader
     path = scratch + "/t/proxy5/access.log"
     lines = [f"line {i} " + "x" * (i % 17) for i in range(200)] + ["crlf line\r", "", "last"]
     os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -92,11 +129,11 @@ def test_tail_ranges_deliver_each_complete_line_once(scratch):
     start, end = reader.initialOffset(), reader.latestOffset()
     parts = reader.partitions(start, end)
     assert len(parts) > 10
-    rows = [row for part in parts for row in reader.read(part)]
+    rows = _rows(reader, parts)
     assert [r[3] for r in rows] == [v[:-1] if v.endswith("\r") else v for v in lines]
     assert {r[0] for r in rows} == {5} and {r[1] for r in rows} == {"/proxy5/access.log"}
     assert [r[2] for r in rows] == sorted(r[2] for r in rows)
     with open(path, "ab") as fh:
         fh.write(b" now ended\nnext\n")
-    more = [row for part in reader.partitions(end, reader.latestOffset()) for row in reader.read(part)]
+    more = _rows(reader, reader.partitions(end, reader.latestOffset()))
     assert [r[3] for r in more] == ["partial line without end now ended", "next"]

@@ -93,12 +93,13 @@ def largest_transfers(traffic: DataFrame, n: int = LARGEST_N) -> DataFrame:
     return traffic.where(F.col("sizeinbytes") >= F.lit(threshold))
 
 
-def approx_distinct_users_per_site(traffic: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct logins per site key, with exact
-    request counts.  ``rsd`` 0.01 keeps estimates well within 5%."""
+def approx_distinct_users_per_site(traffic: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Sketched number of distinct logins per site key, with exact request
+    counts.  A sketch of few users lists them, so it is small and all but
+    exact; ``2 ** log_registers`` registers keep large ones well within 5%."""
     keyed = traffic.select("login", site_key(F.col("site")).alias("site"))
     return keyed.groupBy("site").agg(
-        F.approx_count_distinct("login", rsd).cast("double").alias("distinct_logins"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("login", log_registers)).cast("double").alias("distinct_logins"),
         F.count(F.lit(1)).alias("requests"))
 
 
@@ -314,14 +315,11 @@ def site_hashes(traffic: DataFrame) -> DataFrame:
 
 def crc_collision_audit(traffic: DataFrame) -> DataFrame:
     """Checksums shared by two or more distinct site keys: the keys that a
-    checksum-based grouping would merge.  Only colliding checksums are
-    gathered into lists, and those lists are tiny."""
-    hashed = site_hashes(traffic)
-    shared = hashed.groupBy("crc32").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    colliding = hashed.join(shared, "crc32", "left_semi")
-    return colliding.groupBy("crc32").agg(
+    checksum-based grouping would merge.  The lists are tiny, since few
+    distinct keys share a checksum."""
+    return (site_hashes(traffic).groupBy("crc32").agg(
         F.array_sort(F.collect_list("site_key")).alias("keys"),
-        F.count(F.lit(1)).cast("int").alias("n"))
+        F.count(F.lit(1)).cast("int").alias("n")).where("n > 1"))
 
 
 def rejects_trend(rejects: DataFrame) -> DataFrame:

@@ -9,6 +9,10 @@ begins inside its range and finishes the last one, as Hadoop's line reader
 does.  Rows carry the byte offset of the line in its file, which identifies
 the line even though the total line count is never computed.
 
+A file is known by its inode and first line, not by its name.  When a log is
+rotated, the lines not yet delivered are read from the renamed file, which must
+stay in its folder until then, and the new file is read from its start.
+
 Files are read with ordinary file I/O, so the folder must be visible to the
 executors (a local folder in local mode, a shared mount on a cluster).
 """
@@ -17,7 +21,9 @@ import glob
 import os
 import re
 import sys
+import zlib
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +41,39 @@ RANGE_BYTES = 64 * 1024 * 1024
 
 SCAN_BACK = 64 * 1024
 
+BATCH_BYTES = 4 * 1024 * 1024
+"""Text handed to Spark at once."""
+
 
 class FileRange(InputPartition):
-    def __init__(self, path: str, start: int, end: int, first: bool):
-        self.path, self.start, self.end, self.first = path, start, end, first
+    """Bytes ``start`` to ``end`` of the file ``key``, first seen as ``path``."""
+
+    def __init__(self, key: str, path: str, start: int, end: int, first: bool):
+        self.key, self.path, self.start, self.end, self.first = key, path, start, end, first
+
+
+def file_key(path: str) -> str | None:
+    """Names a file by its inode and its first line (at most 4 KB of it), so
+    that it is known after a rename and not mistaken for a later file with the
+    same inode.  None while the first line is incomplete."""
+    with open(path, "rb") as fh:
+        line = fh.readline(4096)
+        whole = line.endswith(b"\n") or len(line) == 4096
+        return f"{os.fstat(fh.fileno()).st_ino}-{zlib.crc32(line)}" if whole else None
+
+
+def files_in(folder: str) -> dict[str, int]:
+    """Paths and inodes of the files in a folder."""
+    with os.scandir(folder or ".") as entries:
+        return {e.path: e.inode() for e in entries if e.is_file()}
+
+
+def open_by_key(path: str, key: str):
+    """Opens the file ``key``, last seen as ``path``, under its present name."""
+    for candidate in [path, *sorted(files_in(os.path.dirname(path)))]:
+        if os.path.exists(candidate) and file_key(candidate) == key:
+            return open(candidate, "rb")
+    raise FileNotFoundError(f"{path} was rotated and removed before all its lines were read")
 
 
 def complete_length(path: str) -> int:
@@ -65,23 +100,43 @@ class LogTailReader(DataSourceStreamReader):
         self.range_bytes = int(options.get("rangeBytes") or RANGE_BYTES)
 
     def _files(self):
-        return sorted(p for p in glob.glob(self.pattern, recursive=True) if os.path.isfile(p))
+        """Inode, and whether the name matches the pattern, of every file in
+        the folders that the pattern covers."""
+        live = set(glob.glob(self.pattern, recursive=True))
+        folders = glob.glob(os.path.dirname(self.pattern), recursive=True)
+        return {path: (inode, path in live) for folder in folders if os.path.isdir(folder)
+                for path, inode in files_in(folder).items()}
 
     def initialOffset(self):
         return {"files": {}}
 
     def latestOffset(self):
-        return {"files": {p: complete_length(p) for p in self._files()}}
+        """Per file its path, its bytes in complete lines and whether its name
+        matches the pattern.  Other files in the same folders are listed too,
+        since one of them may be a log renamed a moment ago."""
+        while True:
+            listed, files = self._files(), {}
+            try:
+                for path, (_, live) in listed.items():
+                    key = file_key(path)
+                    if key:
+                        files[key] = [path, complete_length(path), live]
+            except FileNotFoundError:
+                continue
+            if self._files() == listed:  # nothing was renamed meanwhile
+                return {"files": files}
 
     def partitions(self, start, end):
         done = start.get("files", {})
         parts = []
-        for path, length in sorted(end.get("files", {}).items()):
-            begin = done.get(path, 0)
+        for key, (path, length, live) in sorted(end.get("files", {}).items(), key=lambda kv: kv[1][0]):
+            if key not in done and not live:
+                continue  # an archive from before the first batch
+            path, begin, _ = done.get(key, (path, 0, live))
             pos = begin
             while pos < length:
                 stop = min(length, pos + self.range_bytes)
-                parts.append(FileRange(path, pos, stop, pos == begin))
+                parts.append(FileRange(key, path, pos, stop, pos == begin))
                 pos = stop
         return parts
 
@@ -90,22 +145,34 @@ class LogTailReader(DataSourceStreamReader):
             else partition.path
         found = re.search(self.proxy_pattern, name)
         proxy = int(found.group(1)) if found else None
-        with open(partition.path, "rb") as fh:
+
+        def batch(offsets, values):
+            n = len(values)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([proxy] * n, pa.int32()), pa.array([name] * n, pa.string()),
+                 pa.array(offsets, pa.int64()), pa.array(values, pa.string())],
+                ["numproxy", "file_name", "offset", "value"])
+
+        with open_by_key(partition.path, partition.key) as fh:
             pos = partition.start
             fh.seek(pos)
             if not partition.first:
                 fh.seek(pos - 1)
                 skipped = fh.readline()
                 pos = pos - 1 + len(skipped)
+            offsets, values, since = [], [], pos
             while pos < partition.end:
                 raw = fh.readline()
                 if not raw.endswith(b"\n"):
                     break
-                text = raw[:-1]
-                if text.endswith(b"\r"):
-                    text = text[:-1]
-                yield (proxy, name, pos, text.decode("utf-8", errors="replace"))
+                offsets.append(pos)
+                values.append(raw[:-1].removesuffix(b"\r").decode("utf-8", errors="replace"))
                 pos += len(raw)
+                if pos - since >= BATCH_BYTES:
+                    yield batch(offsets, values)
+                    offsets, values, since = [], [], pos
+            if values:
+                yield batch(offsets, values)
 
     def commit(self, end):
         pass
