@@ -118,6 +118,51 @@ def test_tail_loses_no_line_when_the_log_is_rotated(scratch, polled_between):
     assert {r[1] for r in seen} == {"/proxy5/access.log"}
 
 
+def _polls(reader):
+    """A function that polls the reader, as a stream does, and returns the new rows."""
+    at = reader.initialOffset()
+
+    def poll():
+        nonlocal at
+        start, at = at, reader.latestOffset()
+        return _rows(reader, reader.partitions(start, at))
+
+    return poll
+
+
+@pytest.mark.parametrize("log_at_first", [True, False])
+def test_tail_reads_logs_created_and_rotated_between_polls(scratch, log_at_first):
+    folder = scratch + "/r/proxy5"
+    live = folder + "/access.log"
+    os.makedirs(folder)
+    if log_at_first:
+        _write(folder + "/access.log-0", ["archived before the tail began"])
+        _write(live, ["first 0"])
+    poll = _polls(LogTailReader({"path": scratch + "/r/**/access.log", "root": scratch + "/r"}))
+    assert [r[3] for r in poll()] == ["first 0"] * log_at_first
+    for n in (1, 2):
+        if os.path.exists(live):
+            os.rename(live, f"{folder}/access.log-{n}")
+        _write(live, [f"log {n} line {i}" for i in range(20)])
+    os.rename(live, folder + "/access.log-3")
+    _write(folder + "/access.log-4.gz", ["compressed"])
+    _write(folder + "/access.log.lock", ["not a log"])
+    rows = poll()
+    assert sorted(r[3] for r in rows) == sorted(f"log {n} line {i}" for n in (1, 2) for i in range(20))
+    assert {r[1] for r in rows} == {"/proxy5/access.log"}
+    assert poll() == []
+
+
+def test_tail_reads_only_the_rest_of_a_log_copied_and_emptied(scratch):
+    live = scratch + "/r/proxy5/access.log"
+    _write(live, ["old 0", "old 1"])
+    poll = _polls(LogTailReader({"path": scratch + "/r/**/access.log", "root": scratch + "/r"}))
+    assert [r[3] for r in poll()] == ["old 0", "old 1"]
+    _write(live + ".1", ["old 0", "old 1", "old 2"])
+    _write(live, ["new 0"])
+    assert sorted(r[3] for r in poll()) == ["new 0", "old 2"]
+
+
 def test_tail_ranges_deliver_each_complete_line_once(scratch):
     path = scratch + "/t/proxy5/access.log"
     lines = [f"line {i} " + "x" * (i % 17) for i in range(200)] + ["crlf line\r", "", "last"]

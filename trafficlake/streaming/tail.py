@@ -11,12 +11,16 @@ the line even though the total line count is never computed.
 
 A file is known by its inode and first line, not by its name.  When a log is
 rotated, the lines not yet delivered are read from the renamed file, which must
-stay in its folder until then, and the new file is read from its start.
+stay in its folder, uncompressed, until then, and the new file is read from its
+start.  So is a log that was created and rotated since the last micro-batch, even
+while the stream was stopped; its new name must begin with the live one
+(``access.log.1``, ``access.log-20240101``).
 
 Files are read with ordinary file I/O, so the folder must be visible to the
 executors (a local folder in local mode, a shared mount on a cluster).
 """
 
+import fnmatch
 import glob
 import os
 import re
@@ -39,6 +43,10 @@ TAIL_SCHEMA = "numproxy int, file_name string, offset bigint, value string"
 RANGE_BYTES = 64 * 1024 * 1024
 """Appended bytes of one file read by one task."""
 
+ROTATION_MARK = re.compile(r"[-._](?=old$|.*\d)(?!.*\.(gz|bz2|xz|zst|lz4|lzma|zip|Z)$)")
+"""Where a rotated file's name goes on after the live name: a number, a date or
+``old`` follows, and the file is not compressed."""
+
 SCAN_BACK = 64 * 1024
 
 BATCH_BYTES = 4 * 1024 * 1024
@@ -107,8 +115,19 @@ class LogTailReader(DataSourceStreamReader):
         return {path: (inode, path in live) for folder in folders if os.path.isdir(folder)
                 for path, inode in files_in(folder).items()}
 
+    def _live_name(self, path):
+        """The name that a rotated file had while it was written; None for a
+        file that is not a rotated log."""
+        folder, name = os.path.split(path)
+        for mark in reversed(list(ROTATION_MARK.finditer(name))):
+            live = name[:mark.start()]
+            if live and fnmatch.fnmatchcase(live, os.path.basename(self.pattern)):
+                return os.path.join(folder, live)
+        return None
+
     def initialOffset(self):
-        return {"files": {}}
+        """No ``files`` at all, unlike the offset of a poll that found none."""
+        return {}
 
     def latestOffset(self):
         """Per file its path, its bytes in complete lines and whether its name
@@ -127,12 +146,21 @@ class LogTailReader(DataSourceStreamReader):
                 return {"files": files}
 
     def partitions(self, start, end):
-        done = start.get("files", {})
+        done, found = start.get("files", {}), end.get("files", {})
+        # A live file that was copied and then emptied goes on in the copy,
+        # which has the same first line.
+        emptied = {(path, key.split("-")[1]): length for key, (path, length, live) in done.items()
+                   if live and key not in found}
         parts = []
-        for key, (path, length, live) in sorted(end.get("files", {}).items(), key=lambda kv: kv[1][0]):
-            if key not in done and not live:
-                continue  # an archive from before the first batch
-            path, begin, _ = done.get(key, (path, 0, live))
+        for key, (path, length, live) in sorted(found.items(), key=lambda kv: kv[1][0]):
+            begin = 0
+            if key in done:
+                path, begin, _ = done[key]
+            elif not live:
+                path = self._live_name(path)
+                if path is None or "files" not in start:
+                    continue  # not a log, or an archive from before the first batch
+                begin = emptied.get((path, key.split("-")[1]), 0)
             pos = begin
             while pos < length:
                 stop = min(length, pos + self.range_bytes)
