@@ -11,7 +11,7 @@ from trafficlake.plans.loader import IncrementalLoader
 from trafficlake.sources.store import Store
 from trafficlake.streaming.ingest import start_ingest_stream
 from trafficlake.streaming.rollup import read_user_hour_rollup, start_user_hour_rollup
-from trafficlake.streaming.tail import LogTailReader, start_tail_load
+from trafficlake.streaming.tail import TAIL_SCHEMA, LogTailReader, load_tail_batch, start_tail_load
 from tests.fixtures import GOLDEN_LOG, lines_df
 
 
@@ -58,6 +58,19 @@ def test_streaming_rollup_counts_each_line_once(spark, scratch):
     assert got == want
 
 
+def test_same_bad_line_of_two_polls_is_quarantined_twice(spark, scratch):
+    live, bad = scratch + "/live/proxy3/access.log", "made-up bad line"
+    reader = LogTailReader({"path": scratch + "/live/**/access.log", "root": scratch + "/live"})
+    loader = IncrementalLoader(spark, Store(spark, scratch + "/store"))
+    poll = _polls(reader)
+    for stored in (1, 2):
+        _write(live, [bad], mode="ab")
+        rows = spark.createDataFrame(poll(), TAIL_SCHEMA)
+        for _ in range(2):  # the second time as a replayed micro-batch
+            load_tail_batch(loader, rows)
+            assert [r["value"] for r in loader.store.read("rejects").collect()] == [bad] * stored
+
+
 def test_tail_picks_up_appended_lines(spark, scratch):
     live = scratch + "/live/proxy3/access.log"
     _write(live, GOLDEN_LOG[:2])

@@ -32,6 +32,8 @@ FIELD_POSITIONS = {
 (hierarchy/peer) are dropped."""
 
 LINE_KEYS = ["numproxy", "file_name", "line_no"]
+LIVE_KEYS = ["file_key", "offset"]
+"""What tells the lines of live files apart; other lines lack these columns."""
 
 
 def drop_blank_lines(lines: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``reason`` (set for rejected lines) and the eight record columns (set
     for accepted lines).  Quotes in fields are stored as ``&quot``.
     """
-    keys = [c for c in LINE_KEYS if c in lines.columns]
+    keys = [c for c in LINE_KEYS + LIVE_KEYS if c in lines.columns]
     stripped = lines.select(*keys, F.coalesce(strip_final_cr(F.col("value")), F.lit("")).alias("value"))
     # The split is produced by a one-row generator: filters on the result
     # (accepted, rejected) cannot be pushed below a generator, so the regular
@@ -95,10 +97,16 @@ def accepted_records(classified: DataFrame) -> DataFrame:
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """The rejected lines of ``classify_lines`` with their reason."""
-    cols = [c for c in schemas.columns(schemas.REJECTS) if c in classified.columns]
+    cols = [c for c in schemas.columns(schemas.QUARANTINE) if c in classified.columns]
     return classified.where(F.col("status") == REJECTED).select(*cols)
 
 
+def quarantine_rows(rejects: DataFrame) -> DataFrame:
+    """Rejected lines with all columns of the stored quarantine."""
+    missing = [f for f in schemas.QUARANTINE.fields if f.name not in rejects.columns]
+    return rejects.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
+
+
 def parse_access_log(lines: DataFrame) -> DataFrame:
     """Typed request records of the usable lines (see ``classify_lines``)."""
     return accepted_records(classify_lines(lines))

@@ -313,7 +313,7 @@ def quarantine_rejects(spark, folder, store_root: str | None = None):
     """Write the unusable lines with their reason to the store's rejects
     table and read them back."""
     store = Store(spark, store_root or new_folder(spark, "rejects-store"))
-    store.append("rejects", logs.split_rejects(_lines(spark, folder)))
+    store.append("rejects", logs.quarantine_rows(logs.split_rejects(_lines(spark, folder))))
     return store.read("rejects").select(*schemas.columns(schemas.REJECTS))
 
 

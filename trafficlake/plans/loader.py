@@ -136,7 +136,8 @@ class IncrementalLoader:
     # --- the whole run --------------------------------------------------
 
     def run(self, lines: DataFrame) -> LoadReport:
-        """Load a batch of raw lines (``numproxy, file_name, line_no, value``)."""
+        """Load a batch of raw lines (``numproxy, file_name, line_no, value``,
+        and for lines of live files ``file_key, offset``)."""
         started = int(time.time())
         self.finish_held_batch()
         marks = incremental.latest_watermarks(self.store.read("traffic"))
@@ -234,8 +235,8 @@ class IncrementalLoader:
 
 def append_rejects(store: Store, rejects: DataFrame) -> None:
     """Quarantine rejected lines, except those that an earlier load stored."""
-    stored = store.read("rejects")
-    same = [rejects[c].eqNullSafe(stored[c]) for c in [*logs.LINE_KEYS, "value"]]
+    stored, rejects = store.read("rejects"), logs.quarantine_rows(rejects)
+    same = [rejects[c].eqNullSafe(stored[c]) for c in [*logs.LINE_KEYS, *logs.LIVE_KEYS, "value"]]
     # Checkpointed: the rows depend on the table they are added to.
     store.append("rejects", rejects.join(stored, same, "left_anti").checkpoint(eager=True))
 

@@ -42,7 +42,15 @@ REJECTS = T.StructType([
     T.StructField("value", T.StringType()),
     T.StructField("reason", T.StringType()),
 ])
-"""Quarantined log lines with the reason they were not loaded."""
+"""Unusable log lines with the reason they were not loaded."""
+
+QUARANTINE = T.StructType([
+    *REJECTS.fields,
+    T.StructField("file_key", T.StringType()),
+    T.StructField("offset", T.LongType()),
+])
+"""Rejected lines as stored.  Lines of a live file have no number; the file's
+key and the line's byte offset tell them apart (null for numbered lines)."""
 
 STAGING = T.StructType([
     T.StructField("date", DATE_TYPE),
@@ -105,7 +113,7 @@ STORE_TABLES = {
     "dim_httpstatus": DICTIONARY,
     "run_log": RUN_LOG,
     "staging": STAGING,
-    "rejects": REJECTS,
+    "rejects": QUARANTINE,
 }
 
 PARTITIONING = {

@@ -6,8 +6,8 @@ appended since then (a line is complete once its LF is written), so a file
 can be loaded while the proxy keeps writing it.  Large appends are cut into
 byte ranges read in parallel; a range reader starts at the first line that
 begins inside its range and finishes the last one, as Hadoop's line reader
-does.  Rows carry the byte offset of the line in its file, which identifies
-the line even though the total line count is never computed.
+does.  Rows carry the file's key and the byte offset of the line in it, which
+identify the line even though the total line count is never computed.
 
 A file is known by its inode and first line, not by its name.  When a log is
 rotated, the lines not yet delivered are read from the renamed file, which must
@@ -39,7 +39,7 @@ from trafficlake.sources.store import Store
 PROXY_PATTERN = r"proxy(\d+)/[^/]*$"
 """The folder holding a file names its proxy, e.g. ``.../proxy4/access.log``."""
 
-TAIL_SCHEMA = "numproxy int, file_name string, offset bigint, value string"
+TAIL_SCHEMA = "numproxy int, file_name string, offset bigint, value string, file_key string"
 RANGE_BYTES = 64 * 1024 * 1024
 """Appended bytes of one file read by one task."""
 
@@ -178,8 +178,9 @@ class LogTailReader(DataSourceStreamReader):
             n = len(values)
             return pa.RecordBatch.from_arrays(
                 [pa.array([proxy] * n, pa.int32()), pa.array([name] * n, pa.string()),
-                 pa.array(offsets, pa.int64()), pa.array(values, pa.string())],
-                ["numproxy", "file_name", "offset", "value"])
+                 pa.array(offsets, pa.int64()), pa.array(values, pa.string()),
+                 pa.array([partition.key] * n, pa.string())],
+                ["numproxy", "file_name", "offset", "value", "file_key"])
 
         with open_by_key(partition.path, partition.key) as fh:
             pos = partition.start
@@ -233,16 +234,21 @@ def tail_stream(spark: SparkSession, pattern: str, root: str | None = None) -> D
     return reader.load()
 
 
+def load_tail_batch(loader: IncrementalLoader, batch: DataFrame) -> None:
+    """Load one micro-batch of lines.  They have no line number; rejected ones
+    are known by their file's key and byte offset instead."""
+    loader.run(batch.select("numproxy", "file_name", F.lit(None).cast("bigint").alias("line_no"), "value",
+                            "file_key", "offset"))
+
+
 def start_tail_load(spark: SparkSession, pattern: str, store_root: str, checkpoint: str,
                     root: str | None = None, processing_time: str = "10 seconds"):
     """Load lines appended to live log files into the store, one incremental
-    load per micro-batch.  Lines have no line number; their byte offset is
-    kept by the stream's checkpoint instead."""
+    load per micro-batch."""
     store = Store(spark, store_root)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select("numproxy", "file_name", F.lit(None).cast("bigint").alias("line_no"), "value")
-        IncrementalLoader(batch.sparkSession, store).run(lines)
+        load_tail_batch(IncrementalLoader(batch.sparkSession, store), batch)
 
     return (tail_stream(spark, pattern, root).writeStream.foreachBatch(run)
             .option("checkpointLocation", checkpoint)
