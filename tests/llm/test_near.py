@@ -139,3 +139,10 @@ def test_near_embeddings(spark):
             assert (row.n_links, row.component_id, row.kept) == (links, want[i], want[i] == i)
     assert near_embeddings(table.limit(0)).count() == 0
     assert near_embeddings(table.where("embedding is null")).count() == 1
+
+
+def test_near_embeddings_of_every_length(spark):
+    vectors = [[1.0, 0.0], [0.0, 1.0], [2.0, 0.0], [1.0, 2.0, 3.0], [2.0, 4.0, 6.0], [1.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_embeddings(table).collect()}
+    assert found == {0: (1, 0), 1: (0, 1), 2: (1, 0), 3: (1, 3), 4: (1, 3), 5: (0, 5)}

@@ -177,14 +177,12 @@ def near_embeddings(table: DataFrame, least: float = 0.95, id: str = "vec_id", v
     ``least`` or more), ``component_id`` (the smallest id reachable by links)
     and ``kept`` (whether that is its own).
 
-    Vectors that are null, zero, hold null or non-finite parts, or whose length
-    is not the most common one link with nothing, like rows without an id.
-    Identical vectors are compared once and counted with their number.
+    Vectors that are null, zero or hold null or non-finite parts link with
+    nothing, like rows without an id.  Others link only with vectors of their own
+    length, so each length is searched by itself.  Identical vectors are compared once and counted with their number.
     """
     rows = table.select(F.col(id).alias("id"), F.col(vector).alias("vector"))
-    sizes = rows.where(usable(F.col("vector"))).groupBy(F.size("vector").alias("n")).count()
-    common = sizes.orderBy(F.desc("count"), "n").first()
-    good = usable(F.col("vector")) & F.col("id").isNotNull() & (F.size("vector") == (common["n"] if common else -1))
+    good = usable(F.col("vector")) & F.col("id").isNotNull()
     rows = materialise(rows.select("id", F.when(good, F.sha2(F.col("vector").cast("string"), 256)).alias("key"),
                                    F.when(good, F.col("vector")).alias("vector")), "vectors")
     nodes = materialise(rows.where("key is not null").groupBy("key").agg(
@@ -192,13 +190,17 @@ def near_embeddings(table: DataFrame, least: float = 0.95, id: str = "vec_id", v
         F.min("vector").alias("vector")), "distinct-vectors")
     alone = rows.where("key is null").select(
         "id", F.lit(0).cast("long").alias("n_links"), F.col("id").cast("long").alias("component_id"))
-    if common:
-        linked, links = linked_vectors(nodes, least, size)
-        classes = materialise(
-            nodes.join(linked, "node", "left").join(connected_components(links), "node", "left").select(
-                "key", (F.coalesce("linked", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
-                F.coalesce("component", "node").alias("component_id")), "classes")
-        alone = alone.unionByName(rows.where("key is not null").join(classes, "key").select(
-            "id", "n_links", "component_id"))
+    widths = nodes.groupBy(F.size("vector").alias("width")).count().where("count > 1").orderBy("width").collect()
+    spark = table.sparkSession
+    linked, links = spark.createDataFrame([], "node long, linked long"), spark.createDataFrame([], "a long, b long")
+    for (width, _) in widths:
+        more, pairs = linked_vectors(nodes.where(F.size("vector") == width), least, size)
+        linked, links = linked.unionByName(more), links.unionByName(pairs)
+    classes = materialise(
+        nodes.join(linked, "node", "left").join(connected_components(links), "node", "left").select(
+            "key", (F.coalesce("linked", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
+            F.coalesce("component", "node").alias("component_id")), "classes")
+    alone = alone.unionByName(rows.where("key is not null").join(classes, "key").select(
+        "id", "n_links", "component_id"))
     return alone.select(F.col("id").alias(id), "n_links", "component_id",
                         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
