@@ -8,10 +8,12 @@ in the folder that the environment variable ``TOKENIZER_DIR`` names.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlake.llm import byte_bpe, exact, grid_join, packing, quality, repeats, simhash, token_counts, token_files
+from trafficlake.llm import (best_fit, byte_bpe, exact, grid_join, packing, quality, repeats, search, simhash,
+                             token_counts, token_files)
 from trafficlake.llm.words import default_tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -74,3 +76,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes or more
     that occur more than once."""
     return repeats.removal_report(table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share most with each benchmark item."""
+    return search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def best_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in the fewest training sequences."""
+    return best_fit.pack_best(table(spark, folder, "documents"), default_tokenizer(BYTE_TOKENIZER))

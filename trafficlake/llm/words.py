@@ -8,6 +8,7 @@ recur, so each is encoded by the tokenizers library once and then looked up.
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -90,7 +91,7 @@ class WordEncoder:
             if self.by_word:
                 ids, ends = self._by_word(some)
             else:
-                found = _ids(self.tokenizer, some.to_pylist())
+                found = token_ids(self.tokenizer, some.to_pylist())
                 ids = np.frombuffer(b"".join(found), "<u4")
                 ends = np.cumsum([0] + [len(x) // 4 for x in found])
             for start, end in zip(ends[:-1], ends[1:]):
@@ -117,7 +118,7 @@ class WordEncoder:
         new = [w for w in words if w not in known]
         if new:
             rare = {w: b"" for w in new if len(w) > LONGEST_KEPT}
-            rare = dict(zip(rare, _ids(self.tokenizer, list(rare))))
+            rare = dict(zip(rare, token_ids(self.tokenizer, list(rare))))
             self._learn([w for w in new if w not in rare])
         found = [known[w] if w in known else rare[w] for w in words] if rare else [known[w] for w in words]
         if len(known) > self.max_words // 2:
@@ -140,15 +141,21 @@ class WordEncoder:
         plain = {lower for _, lower, _ in cores}
         known.update((w, older[w]) for w in plain if w in older)
         fresh = [w for w in plain if w not in known]
-        known.update(zip(fresh, _ids(self.merges, [w.translate(self.letters) for w in fresh])))
+        known.update(zip(fresh, token_ids(self.merges, [w.translate(self.letters) for w in fresh])))
         marks = list({mark for _, _, mark in cores})
-        ends = dict(zip(marks, _ids(self.tokenizer, marks)))
+        ends = dict(zip(marks, token_ids(self.tokenizer, marks)))
         for word, lower, mark in cores:
             known[word] = known[lower] + ends[mark] if mark else known[lower]
-        known.update(zip(others, _ids(self.tokenizer, others)))
+        known.update(zip(others, token_ids(self.tokenizer, others)))
 
 
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so each learns once."""
+    return WordEncoder(path)
+
+
+def token_ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
     ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     flat = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
     ends = np.cumsum([0] + [4 * len(x) for x in ids]).tolist()
