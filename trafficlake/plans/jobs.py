@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlake import schemas
-from trafficlake.operators import dimensions, incremental, logs, reports, rollups
+from trafficlake.operators import dimensions, incremental, logs, reports, rollups, rotation
 from trafficlake.plans import loader
 from trafficlake.sources.store import Store
 from trafficlake.sources.workspace import new_folder
@@ -74,6 +74,10 @@ def reject_report(spark, folder):
     return reports.reject_report(logs.split_rejects(_lines(spark, folder)))
 
 
+def remove_rotation_copies(spark, folder):
+    return rotation.remove_rotation_copies(_lines(spark, folder))
+
+
 def user_site_hour_from_logs(spark, folder):
     return rollups.user_site_hour_from_logs(logs.parse_access_log(_lines(spark, folder)))
 
