@@ -79,13 +79,24 @@ def test_no_python_in_hot_paths(spark, store):
         assert not any(node in text for node in PYTHON_NODES)
 
 
-def test_watermark_reads_one_day_per_proxy(spark, store):
-    from pyspark.sql import functions as F
-    traffic = store.read("traffic")
-    marks = incremental.latest_watermarks(traffic)
-    assert marks == {1: Decimal("1704412800.000"), 2: Decimal("1704412800.000")}
-    newest = incremental.per_proxy({1: incremental.EPOCH}, lambda d: F.col("day") == F.lit(d), False)
-    assert "PartitionFilters: [CASE WHEN" in plan(traffic.where(newest))
+def test_a_load_reads_kept_watermarks_instead_of_facts(spark, scratch, monkeypatch):
+    from trafficlake.plans.loader import IncrementalLoader, watermarks
+    from tests.fixtures import GOLDEN_LOG, lines_df
+    store = Store(spark, scratch + "/kept")
+    IncrementalLoader(spark, store).run(lines_df(spark, GOLDEN_LOG))
+    found = incremental.latest_watermarks(store.read("traffic"))
+    monkeypatch.setattr(incremental, "latest_watermarks", None)  # it reads all facts
+    assert watermarks(store) == found == {1: Decimal("1704153700.250")}
+    late = IncrementalLoader(spark, store).run(lines_df(spark, GOLDEN_LOG[:3])).counts[1]
+    assert late["late"] == 3
+
+
+def test_lines_are_marked_without_a_branch_per_proxy(spark):
+    from trafficlake.plans.loader import classify_batch
+    from tests.fixtures import GOLDEN_LOG, lines_df
+    lines = lines_df(spark, GOLDEN_LOG)
+    few, many = (len(plan(classify_batch(lines, None, {p: Decimal(1) for p in range(n)}))) for n in (1, 500))
+    assert many < few * 1.1
 
 
 def test_broadcast_only_below_the_size_check(spark):

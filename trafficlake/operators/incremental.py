@@ -36,25 +36,15 @@ def collect_cursor(cursor: DataFrame, value: str) -> dict:
     return {r["numproxy"]: r[value] for r in cursor.collect() if r["numproxy"] is not None}
 
 
-def watermark_column(marks: dict) -> F.Column:
-    """The proxy's watermark as a literal per-proxy expression (null for a
-    proxy without facts)."""
-    return per_proxy({p: F.lit(w).cast(schemas.DATE_TYPE) for p, w in marks.items()},
-                     lambda w: w, None).cast(schemas.DATE_TYPE)
-
-
 def latest_watermarks(traffic: DataFrame) -> dict:
-    """``{numproxy: watermark}`` of a fact table partitioned by day.
+    """``{numproxy: watermark}``: ``high_watermark``, collected.  It reads the
+    dates of all facts; a store keeps its watermarks (see ``plans.loader``)."""
+    return collect_cursor(high_watermark(traffic), "watermark")
+
 
-    Equal to collecting ``high_watermark``, but cheaper on a large store:
-    the newest ``day`` per proxy needs only partition values, and the
-    newest ``date`` is then read from that single day partition of each
-    proxy (``day`` is the UTC day of ``date``)."""
-    last_days = collect_cursor(traffic.groupBy("numproxy").agg(F.max("day").alias("_d")), "_d")
-    if not last_days:
-        return {}
-    newest = per_proxy(last_days, lambda d: F.col("day") == F.lit(d), False)
-    return collect_cursor(traffic.where(newest).groupBy("numproxy").agg(F.max("date").alias("_w")), "_w")
+def watermark_rows(spark, marks: dict) -> DataFrame:
+    """``numproxy, watermark`` of collected watermarks."""
+    return spark.createDataFrame(list(marks.items()), schemas.CURSORS)
 
 
 def latest_rollup_days(rollup: DataFrame) -> dict:
@@ -143,7 +133,7 @@ REPLICATE_CHUNK = 100_000
 """Copies of one row produced by one task when a multiset is re-expanded."""
 
 
-def _expand_counts(counted: DataFrame, cols, count_col: str) -> DataFrame:
+def expand_counts(counted: DataFrame, cols, count_col: str) -> DataFrame:
     """Turn ``(row, n)`` back into ``n`` copies of each row.
 
     A row with very many copies is first cut into chunks of at most
@@ -183,7 +173,7 @@ def replay_guard(encoded: DataFrame, traffic: DataFrame, earliest=None) -> DataF
         (F.col("day") >= first_day) & (F.col("date") >= F.lit(earliest).cast(schemas.DATE_TYPE)))
     both = encoded.withColumn("_one", F.lit(1)).unionByName(stored.withColumn("_one", F.lit(-1)))
     kept = both.groupBy(*cols).agg(F.sum("_one").alias("_keep")).where("_keep > 0")
-    return _expand_counts(kept, cols, "_keep")
+    return expand_counts(kept, cols, "_keep")
 
 
 def day_of(df: DataFrame) -> DataFrame:

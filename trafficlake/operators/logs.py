@@ -101,8 +101,12 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == REJECTED).select(*cols)
 
 
-def quarantine_rows(rejects: DataFrame) -> DataFrame:
-    """Rejected lines with all columns of the stored quarantine."""
+def quarantine_rows(rejects: DataFrame, loaded: int | None = None) -> DataFrame:
+    """Rejected lines with all columns of the stored quarantine.  A log file's
+    day is the ``yyyymmdd`` at the end of its name, or the day of the load."""
+    load_day = F.date_from_unix_date(F.floor(F.lit(loaded) / 86400).cast("int"))
+    file_day = F.try_to_date(F.regexp_extract("file_name", r"([0-9]{8})(\.gz)?\z", 1), "yyyyMMdd")
+    rejects = rejects.withColumns({"loaded": F.lit(loaded).cast("long"), "day": F.coalesce(file_day, load_day)})
     missing = [f for f in schemas.QUARANTINE.fields if f.name not in rejects.columns]
     return rejects.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
 

@@ -324,8 +324,10 @@ def crc_collision_audit(traffic: DataFrame) -> DataFrame:
 
 def rejects_trend(rejects: DataFrame) -> DataFrame:
     """Rejected lines per proxy, day of the log file and reason.  A line that
-    repeated loads stored again counts once."""
-    lines = rejects.select("numproxy", "day", "reason", "file_name", "line_no").distinct()
+    repeated loads stored again counts once.  Lines of live files have no number
+    and are told apart by their place in the file."""
+    place = [name for name in ("file_name", "line_no", "file_key", "offset") if name in rejects.columns]
+    lines = rejects.select("numproxy", "day", "reason", *place).distinct()
     return lines.groupBy("numproxy", "day", "reason").agg(F.count(F.lit(1)).alias("rejected"))
 
 
@@ -364,3 +366,65 @@ def _join_sessions(parts: DataFrame, keys: list, gap: int) -> DataFrame:
     return numbered.groupBy(*keys, "_session").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
         F.sum("requests").alias("requests"), F.sum("sizeinbytes").alias("sizeinbytes")).drop("_session")
+
+
+HOST_PATTERNS = [r"^[hH][tT][tT][pP][sS]?://", r"/(?s:.)*", r":[0-9]+\z"]
+"""What is cut from a logged site to get its host: scheme, path and port."""
+
+
+def regular_contacts(traffic: DataFrame, dim_ipaddress: DataFrame) -> DataFrame:
+    """How regularly each client address contacts each host, over all proxies:
+    programs that call home do so at even intervals.
+
+    ``gaps`` counts the intervals between different request times, at least two;
+    ``usual_gap`` is their lower median and ``regular_gaps`` the number within a
+    tenth of it.  Intervals are found day by day and then counted by length, so
+    a busy pair is spread over tasks until few distinct lengths are left."""
+    host = F.col("site")
+    for pattern in HOST_PATTERNS:
+        host = F.regexp_replace(host, pattern, "")
+    host = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    names = dim_ipaddress.select(F.col("id").alias("ipaddress"), "name")
+    times = (traffic.select("ipaddress", "site", "date").join(broadcast_if_small(names), "ipaddress")
+             .select("name", host.alias("host"), "date").distinct().withColumn("day", _day_of_date()))
+    pair = ["name", "host"]
+
+    within = F.lag("date").over(Window.partitionBy(*pair, "day").orderBy("date"))
+    ends = times.groupBy(*pair, "day").agg(F.min("date").alias("date"), F.max("date").alias("last"))
+    between = F.lag("last").over(Window.partitionBy(*pair).orderBy("day"))
+    gap = F.col("date") - F.col("before")
+    gaps = (times.withColumn("before", within).select(*pair, gap.alias("gap"))
+            .unionByName(ends.withColumn("before", between).select(*pair, gap.alias("gap"))).where("gap is not null"))
+
+    counted = gaps.groupBy(*pair, "gap").agg(F.count("*").alias("n"))
+    whole = Window.partitionBy(*pair)
+    counted = counted.withColumn("gaps", F.sum("n").over(whole)).withColumn("reached", F.sum("n").over(whole.orderBy("gap")))
+    usual = F.min(F.when(F.col("reached") * 2 >= F.col("gaps"), F.col("gap"))).over(whole)
+    near = F.abs(F.col("gap") - F.col("usual_gap")) * 10 <= F.col("usual_gap")
+    return (counted.where("gaps >= 2").withColumn("usual_gap", usual)
+            .groupBy(F.col("name").alias("ipaddress"), "host", "gaps", F.col("usual_gap").cast("decimal(13,3)").alias("usual_gap"))
+            .agg(F.coalesce(F.sum(F.when(near, F.col("n"))), F.lit(0)).alias("regular_gaps")))
+
+
+DAILY_QUOTA = 100_000_000
+"""Bytes per user and UTC day."""
+
+
+def quota_overruns(traffic: DataFrame, dim_login: DataFrame, quota: int = DAILY_QUOTA) -> DataFrame:
+    """Users who had more than ``quota`` bytes on a UTC day over all proxies: the
+    time from which access should have been blocked, the day's bytes, and the
+    requests and bytes after that time.  Traffic without a user is left out."""
+    names = dim_login.where("name != '-'").select(F.col("id").alias("login"), "name")
+    times = (traffic.join(broadcast_if_small(names), "login").groupBy("name", "date")
+             .agg(F.count("*").alias("requests"), F.sum("sizeinbytes").alias("bytes"))
+             .withColumn("day", utc_day(F.col("date"))))
+    used = F.sum("bytes").over(Window.partitionBy("name", "day").orderBy("date"))
+    over = F.col("used") > quota
+    found = times.withColumn("used", used).groupBy("name", "day").agg(
+        F.min(F.when(over, F.col("date"))).alias("blocked_from"), F.sum("bytes").alias("sizeinbytes"),
+        F.min_by(F.struct("requests", "bytes"), F.when(over, F.col("date"))).alias("first"),
+        F.sum(F.when(over, F.col("requests"))).alias("requests"), F.sum(F.when(over, F.col("bytes"))).alias("bytes"))
+    return found.where("blocked_from is not null").select(
+        F.col("name").alias("login"), "day", "blocked_from", "sizeinbytes",
+        (F.col("requests") - F.col("first.requests")).alias("late_requests"),
+        (F.col("bytes") - F.col("first.bytes")).alias("late_bytes"))

@@ -355,3 +355,11 @@ def rejects_trend(spark, folder):
 
 def user_sessions(spark, folder):
     return reports.user_sessions(_traffic(spark, folder), _dims(spark, folder)["login"])
+
+
+def regular_contacts(spark, folder):
+    return reports.regular_contacts(_traffic(spark, folder), _dims(spark, folder)["ipaddress"])
+
+
+def quota_overruns(spark, folder):
+    return reports.quota_overruns(_traffic(spark, folder), _dims(spark, folder)["login"])

@@ -36,6 +36,7 @@ from trafficlake.functions import run_message
 from trafficlake.operators import dimensions, incremental, logs
 from trafficlake.operators.rollups import rollups_of
 from trafficlake.sources.store import Store
+from trafficlake.sources.workspace import write_once
 
 LATE, NEW = "late", "new"
 COUNT_COLUMNS = ["lines_read", "blank", "rejected", "late", "replayed", "added"]
@@ -47,7 +48,9 @@ def classify_batch(lines: DataFrame, traffic: DataFrame, marks: dict | None = No
     watermarks, read from ``traffic`` when not given."""
     if marks is None:
         marks = incremental.latest_watermarks(traffic)
-    classified = logs.classify_lines(lines).withColumn("watermark", incremental.watermark_column(marks))
+    # One row per proxy.
+    cursors = F.broadcast(incremental.watermark_rows(lines.sparkSession, marks))
+    classified = logs.classify_lines(lines).join(cursors, "numproxy", "left")
     status = F.when(F.col("status") != logs.ACCEPTED, F.col("status")) \
         .when(incremental.is_new(), F.lit(NEW)).otherwise(F.lit(LATE))
     return classified.withColumn("status", status).drop("watermark")
@@ -59,21 +62,22 @@ def new_records(classified: DataFrame) -> DataFrame:
 
 
 def line_counts(classified: DataFrame) -> DataFrame:
-    """Per proxy: lines read, blank, rejected, late and new, and the date
-    of the earliest new record."""
+    """Per proxy: lines read, blank, rejected, late and new, and the dates
+    of the earliest and the newest new record."""
     s = F.col("status")
     return classified.groupBy("numproxy").agg(
         F.count(F.lit(1)).alias("lines_read"), F.count_if(s == logs.BLANK).alias("blank"),
         F.count_if(s == logs.REJECTED).alias("rejected"), F.count_if(s == LATE).alias("late"),
-        F.count_if(s == NEW).alias("new"), F.min(F.when(s == NEW, F.col("date"))).alias("first_new"))
+        F.count_if(s == NEW).alias("new"), F.min(F.when(s == NEW, F.col("date"))).alias("first_new"),
+        F.max(F.when(s == NEW, F.col("date"))).alias("last_new"))
 
 
 def extended_dictionaries(batch: DataFrame, dims: dict) -> tuple[dict, dict]:
-    """``(added, after)`` per fact column: new entries and whole dictionaries."""
-    added, after = {}, {}
-    for column in dimensions.DICTIONARY_COLUMNS:
-        added[column], after[column] = dimensions.upsert_dim(batch, column, dims[column])
-    return added, after
+    """``(added, after)`` per fact column: new entries and whole dictionaries.
+    One pass over the batch finds the new names of all dictionaries."""
+    entries = write_once(dimensions.new_dictionary_entries(batch, dims), "new-names")
+    added = {column: entries.where(F.col("column_name") == column).select("id", "name") for column in dims}
+    return added, {column: dim.select("id", "name").unionByName(added[column]) for column, dim in dims.items()}
 
 
 @dataclass
@@ -98,8 +102,9 @@ class LoadPlan:
 
 def plan_load(lines: DataFrame, traffic: DataFrame, dims: dict) -> LoadPlan:
     """The outcome of loading ``lines`` into a store holding ``traffic`` and
-    the dictionaries ``dims`` (keyed by fact column)."""
-    classified = classify_batch(lines, traffic)
+    the dictionaries ``dims`` (keyed by fact column).  The lines are split once
+    and written; all else starts from there."""
+    classified = write_once(classify_batch(lines, traffic), "classified-lines")
     batch = new_records(classified)
     added, after = extended_dictionaries(batch, dims)
     encoded = dimensions.encode_traffic(batch, after)
@@ -140,25 +145,28 @@ class IncrementalLoader:
         and for lines of live files ``file_key, offset``)."""
         started = int(time.time())
         self.finish_held_batch()
-        marks = incremental.latest_watermarks(self.store.read("traffic"))
-        classified, counts = self.stage(lines, marks)
-        staged = [proxy for proxy, c in counts.items() if c["new"]]
-        try:
-            if staged:
-                appended, added = self.load_staged()
-            else:
-                appended, added = self.spark.createDataFrame([], schemas.TRAFFIC), {}
-            refresh_rollups(self.store, proxies=set(marks) | set(added))
-        finally:
-            classified.unpersist()
+        marks = watermarks(self.store)
+        classified, counts = self.stage(lines, marks, started)
+        classified.unpersist()
+        staged = {proxy: c["last_new"] for proxy, c in counts.items() if c["new"]}
+        if staged:
+            appended, added = self.load_staged()
+        else:
+            appended, added = self.spark.createDataFrame([], schemas.TRAFFIC), {}
+        # The newest staged request is stored now, if it was not before.
+        marks |= {proxy: max(last, marks.get(proxy, last)) for proxy, last in staged.items()}
+        refresh_rollups(self.store, proxies=marks)
+        keep_watermarks(self.store, marks)
         for proxy, n in added.items():
             counts.setdefault(proxy, _zero_counts())["added"] = n
         for c in counts.values():
+            c.pop("last_new", None)
             c["replayed"] = c.pop("new", 0) - c["added"]
         ended = int(time.time())
         report = LoadReport(started, ended, counts, appended)
         self.append_run_log(started, ended, report.lines_read, report.added)
-        self.clear_staging(staged)
+        if staged:
+            self.store.overwrite("staging", self.spark.createDataFrame([], schemas.STAGING))
         return report
 
     # --- steps ------------------------------------------------------------
@@ -175,18 +183,18 @@ class IncrementalLoader:
         self.load_staged()
         # The interrupted run may have replaced only some days' summaries.
         refresh_rollups(self.store, since=earliest)
-        self.clear_staging(earliest)
+        self.store.overwrite("staging", self.spark.createDataFrame([], schemas.STAGING))
         return True
 
-    def stage(self, lines: DataFrame, marks: dict | None = None) -> tuple[DataFrame, dict]:
+    def stage(self, lines: DataFrame, marks: dict | None = None, started: int | None = None) -> tuple[DataFrame, dict]:
         """Classify the lines, quarantine rejects and stage the new records.
 
-        Returns the classified lines (cached for the run) and per-proxy
-        counts of lines read, blank, rejected, late and new."""
+        Returns the classified lines (cached) and per-proxy counts of lines
+        read, blank, rejected, late and new, with the newest new date."""
         classified = classify_batch(lines, self.store.read("traffic"), marks) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         rows = line_counts(classified).collect()
-        counts = {r["numproxy"]: {k: r[k] for k in ("lines_read", "blank", "rejected", "late", "new")}
+        counts = {r["numproxy"]: {k: r[k] for k in ("lines_read", "blank", "rejected", "late", "new", "last_new")}
                   for r in rows}
         for c in counts.values():
             c["added"] = 0
@@ -194,7 +202,8 @@ class IncrementalLoader:
         self._earliest = {r["numproxy"]: r["first_new"] for r in rows
                           if r["numproxy"] is not None and r["first_new"] is not None}
         if any(c["rejected"] for c in counts.values()):
-            append_rejects(self.store, logs.rejected_lines(classified))
+            append_rejects(self.store, logs.rejected_lines(classified), started,
+                           [proxy for proxy, c in counts.items() if c["rejected"]])
         if any(c["new"] for c in counts.values()):
             self.store.append("staging", new_records(classified))
         return classified, counts
@@ -233,12 +242,30 @@ class IncrementalLoader:
             self.store.clear_partition("staging", {"numproxy": proxy})
 
 
-def append_rejects(store: Store, rejects: DataFrame) -> None:
-    """Quarantine rejected lines, except those that an earlier load stored."""
-    stored, rejects = store.read("rejects"), logs.quarantine_rows(rejects)
+def watermarks(store: Store) -> dict:
+    """``{numproxy: date of its newest fact}``, as the last load kept them; found
+    from all facts when facts were written since."""
+    kept = incremental.collect_cursor(store.read("cursors"), "watermark")
+    return kept or incremental.latest_watermarks(store.read("traffic"))
+
+
+def keep_watermarks(store: Store, marks: dict) -> None:
+    """Keep the watermarks for the next load; without any, it finds them anew.
+    Whoever writes facts other than by this package has to clear them."""
+    store.overwrite("cursors", incremental.watermark_rows(store.spark, marks).coalesce(1))
+
+
+def append_rejects(store: Store, rejects: DataFrame, loaded: int | None = None, proxies=None) -> None:
+    """Quarantine rejected lines, except those that an earlier load stored.
+    ``loaded`` is the start of the load; ``proxies``, if known, are those of the
+    lines, and no others' quarantine is read."""
+    stored, rejects = store.read("rejects"), logs.quarantine_rows(rejects, loaded or int(time.time()))
+    if proxies is not None:
+        known = [proxy for proxy in proxies if proxy is not None]
+        stored = stored.where(F.col("numproxy").isin(known) | F.col("numproxy").isNull())
     same = [rejects[c].eqNullSafe(stored[c]) for c in [*logs.LINE_KEYS, *logs.LIVE_KEYS, "value"]]
-    # Checkpointed: the rows depend on the table they are added to.
-    store.append("rejects", rejects.join(stored, same, "left_anti").checkpoint(eager=True))
+    # Written first: the rows depend on the table they are added to.
+    store.append("rejects", write_once(rejects.join(stored, same, "left_anti"), "new-rejects"))
 
 
 def _zero_counts() -> dict:
@@ -273,14 +300,16 @@ def extend_dictionary(store: Store, batch: DataFrame, column: str) -> DataFrame:
 def append_facts(store: Store, rows: DataFrame) -> tuple[DataFrame, dict]:
     """Append encoded facts, partitioned by proxy and day.
 
-    The rows are checkpointed first: they are usually derived from the fact
-    table itself (the replay guard reads it), and a recomputation after the
-    append must not see the new files.  Returns the appended rows and their
-    count per proxy (counted from the checkpoint)."""
-    rows = rows.select(*schemas.columns(schemas.TRAFFIC)).checkpoint(eager=True)
+    The rows are written to a folder of their own first: they are usually
+    derived from the fact table itself (the replay guard reads it), and a
+    recomputation after the append must not see the new files.  Returns those
+    rows and their count per proxy."""
+    rows = write_once(rows.select(*schemas.columns(schemas.TRAFFIC)), "new-facts")
     added = {r["numproxy"]: r["n"] for r in
              rows.groupBy("numproxy").agg(F.count(F.lit(1)).alias("n")).collect()}
     if any(added.values()):
+        if store.exists("cursors"):
+            keep_watermarks(store, {})
         store.append("traffic", rows)
     return rows, added
 

@@ -48,9 +48,12 @@ QUARANTINE = T.StructType([
     *REJECTS.fields,
     T.StructField("file_key", T.StringType()),
     T.StructField("offset", T.LongType()),
+    T.StructField("loaded", T.LongType()),
+    T.StructField("day", T.DateType()),
 ])
-"""Rejected lines as stored.  Lines of a live file have no number; the file's
-key and the line's byte offset tell them apart (null for numbered lines)."""
+"""Rejected lines as stored, with the start of the load (epoch seconds) and the
+log file's day.  Lines of a live file have no number; the file's key and the
+line's byte offset tell them apart (null for numbered lines)."""
 
 STAGING = T.StructType([
     T.StructField("date", DATE_TYPE),
@@ -105,6 +108,18 @@ RUN_LOG = T.StructType([
 ])
 """One row per load: start, end and a sentence with its counts."""
 
+CURSORS = T.StructType([
+    T.StructField("numproxy", T.IntegerType()),
+    T.StructField("watermark", DATE_TYPE),
+])
+"""Each proxy's newest fact, kept so that loads need not search all facts."""
+
+CORRECTIONS = T.StructType([
+    T.StructField("numproxy", T.IntegerType()),
+    T.StructField("since", DATE_TYPE),
+])
+"""Proxies whose facts changed from a date on, until their summaries follow."""
+
 STORE_TABLES = {
     "traffic": TRAFFIC,
     "quick_rollup": ROLLUP,
@@ -113,6 +128,8 @@ STORE_TABLES = {
     "dim_httpstatus": DICTIONARY,
     "run_log": RUN_LOG,
     "staging": STAGING,
+    "cursors": CURSORS,
+    "corrections": CORRECTIONS,
     "rejects": QUARANTINE,
 }
 

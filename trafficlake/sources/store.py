@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from trafficlake import schemas
+from trafficlake.operators.joins import broadcast_if_small
+from trafficlake.sources.workspace import write_once
 
 SUFFIX = ".parquet"
 
@@ -96,9 +98,29 @@ class Store:
             writer = writer.partitionBy(*remaining)
         writer.save(f"{self.path(name)}/{sub}")
 
+    def change_rows(self, name: str, marked: DataFrame, added: DataFrame | None = None) -> None:
+        """Delete the rows of a partitioned table whose ``_drop`` is true, and add
+        ``added``.  ``marked`` is the whole table with that column.  Partitions
+        without a change are not touched; the others are replaced by one write,
+        and those left without rows are emptied before."""
+        parts = schemas.PARTITIONING[name]
+        touched = marked.where("_drop").select(*parts)
+        rows = marked.where("not _drop").drop("_drop")
+        if added is not None:
+            touched = touched.unionByName(added.select(*parts))
+        touched = write_once(touched.distinct(), "touched-partitions")
+        rows = rows.join(broadcast_if_small(touched), parts, "left_semi")
+        if added is not None:
+            rows = rows.unionByName(added)
+        rows = write_once(rows.select(*schemas.columns(schemas.STORE_TABLES[name])), "changed-rows")
+        for emptied in touched.join(rows.select(*parts).distinct(), parts, "left_anti").collect():
+            self.clear_partition(name, {k: str(v) for k, v in emptied.asDict().items()})
+        self.replace_partitions(name, rows)
+
     def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace a whole table (used only to create a store from an export)."""
-        self._writer(name, df).mode("overwrite").save(self.path(name))
+        """Replace a whole table: small ones, or to create a store from an export."""
+        (self._writer(name, df).mode("overwrite")
+         .option("partitionOverwriteMode", "static").save(self.path(name)))
 
 
 def read_store_table(spark: SparkSession, path: str, schema) -> DataFrame:
