@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trafficlake.llm.storage import materialise
-from trafficlake.llm.words import WordEncoder
+from trafficlake.llm.words import word_encoder
 
 WINDOW_TOKENS = 2048
 HISTORY_TOKENS = 512
@@ -55,7 +55,7 @@ def _turns(table: DataFrame, path: str, conversation: str, turn: str, role: str,
     order = ["key", "turn", "role", "text"]
 
     def run(batches):
-        encoder, task = WordEncoder(path), TaskContext.get().partitionId()
+        encoder, task = word_encoder(path), TaskContext.get().partitionId()
         last, position, total = None, 0, 0
         for batch in batches:
             places = []

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trafficlake.llm.storage import materialise
-from trafficlake.llm.words import WordEncoder
+from trafficlake.llm.words import word_encoder
 
 SEQUENCE_TOKENS = 4096
 PIECE_COLUMNS = "start long, length long, ids_crc32 long, doc_tokens long, task int, nth long"
@@ -78,7 +78,7 @@ class Places:
 def cut_pieces(docs: DataFrame, path: str, end_id: int, size: int, id: str, text: str) -> DataFrame:
     """The pieces of all documents, numbered per task and length (``nth``)."""
     def run(batches):
-        encoder, seen, task = WordEncoder(path), np.zeros(size + 1, np.int64), TaskContext.get().partitionId()
+        encoder, seen, task = word_encoder(path), np.zeros(size + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             rows, columns = [], []
             for row, ids in enumerate(encoder.encode(batch[1])):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trafficlake.llm.storage import materialise, working_folder
-from trafficlake.llm.words import WordEncoder
+from trafficlake.llm.words import word_encoder
 
 LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1
 """Bytes of the four numbers that a control byte describes."""
@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = 1,
     spark = docs.sparkSession
 
     def tokens(batches):
-        encoder = WordEncoder(path)
+        encoder = word_encoder(path)
         for batch in few_rows(batches):
             ids = [np.append(x, end_id).astype("<u4").tobytes() for x in encoder.encode(batch[1])]
             yield pa.RecordBatch.from_arrays([batch[0], pa.array(ids, pa.binary())], ["id", "ids"])
@@ -109,7 +109,9 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = 1,
                 ["id", "n_tokens", "control", "data", "first", "file"])
 
     columns = f"id {kind}, n_tokens long, control binary, data binary"
-    (encoded.mapInArrow(code, columns).repartitionByRange("id").sortWithinPartitions("id")
+    # Written first: finding the ranges reads all rows once more.
+    coded = materialise(encoded.mapInArrow(code, columns), "coded-ids")
+    (coded.repartitionByRange("id").sortWithinPartitions("id")
      .mapInArrow(place, f"{columns}, first long, file int").write.parquet(f"{folder}/tokens"))
 
     # One row per file.
