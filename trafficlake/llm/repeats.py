@@ -158,7 +158,7 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES, text: str = "te
 
     one = F.min(F.struct("key", "begin", "end")).alias("one")
     distinct = materialise(found.groupBy("gram", "digest").agg(F.count("*").alias("number"), one), "distinct-segments")
-    whole = (found.join(distinct.where("number > 1").select("gram", "digest"), ["gram", "digest"])
+    whole = (found.join(distinct.where("number > 1"), ["gram", "digest"], "left_semi")
              .select("key", "begin", "end").distinct())
 
     size = F.sum(F.col("one.end") - F.col("one.begin"))
