@@ -12,6 +12,9 @@ from trafficlake.llm import exact, jobs, packing, quality, repeats, simhash
 from trafficlake.llm.storage import materialise
 from trafficlake.llm.words import default_tokenizer
 
+PASSAGE_BYTES = 250
+"""Shortest repeated passage that is removed: about fifty words of prose."""
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -31,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the long passages that occur more than once."""
-    return repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return repeats.remove_repeats(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
