@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trafficlake.llm.storage import materialise, working_folder
-from trafficlake.llm.words import word_encoder
+from trafficlake.llm.words import load_tokenizer, word_encoder
 
 LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1
 """Bytes of the four numbers that a control byte describes."""
@@ -60,10 +60,13 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = 1,
     ids keep any order among themselves."""
     spark = docs.sparkSession
 
+    # Ids of a small vocabulary are kept in two bytes until they are coded.
+    held = "<u4" if max(end_id, load_tokenizer(path).get_vocab_size()) >> 16 else "<u2"
+
     def tokens(batches):
         encoder = word_encoder(path)
-        for batch in few_rows(batches):
-            ids = [np.append(x, end_id).astype("<u4").tobytes() for x in encoder.encode(batch[1])]
+        for batch in few_rows(batches, 1024):
+            ids = [np.append(x, end_id).astype(held).tobytes() for x in encoder.encode(batch[1])]
             yield pa.RecordBatch.from_arrays([batch[0], pa.array(ids, pa.binary())], ["id", "ids"])
 
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
@@ -74,7 +77,7 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = 1,
         seen = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch[0]:
-                more = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+                more = np.bincount(np.frombuffer(ids.as_buffer(), held))
                 if len(more) > len(seen):
                     seen = np.pad(seen, (0, len(more) - len(seen)))
                 seen[:len(more)] += more
@@ -92,7 +95,7 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = 1,
 
     def code(batches):
         for batch in few_rows(batches):
-            ids = [np.frombuffer(x.as_buffer(), "<u4") for x in batch[1]]
+            ids = [np.frombuffer(x.as_buffer(), held) for x in batch[1]]
             coded = [encode_numbers(shared.value[x]) for x in ids]
             yield pa.RecordBatch.from_arrays(
                 [batch[0], pa.array(map(len, ids), pa.int64()), pa.array((c for c, _ in coded), pa.binary()),
@@ -109,9 +112,8 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = 1,
                 ["id", "n_tokens", "control", "data", "first", "file"])
 
     columns = f"id {kind}, n_tokens long, control binary, data binary"
-    # Written first: finding the ranges reads all rows once more.
-    coded = materialise(encoded.mapInArrow(code, columns), "coded-ids")
-    (coded.repartitionByRange("id").sortWithinPartitions("id")
+    # Finding the ranges reads all rows once more, so ids are coded after it.
+    (encoded.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(code, columns)
      .mapInArrow(place, f"{columns}, first long, file int").write.parquet(f"{folder}/tokens"))
 
     # One row per file.
