@@ -71,7 +71,7 @@ class WordEncoder:
     met since the last such moment are forgotten.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 600_000):
         self.tokenizer = load_tokenizer(path)
         self.by_word = drops_white_space(self.tokenizer)
         self.max_words = max_words
