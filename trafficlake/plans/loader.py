@@ -144,6 +144,7 @@ class IncrementalLoader:
         """Load a batch of raw lines (``numproxy, file_name, line_no, value``,
         and for lines of live files ``file_key, offset``)."""
         started = int(time.time())
+        self.store.finish_rewrite()
         self.finish_held_batch()
         marks = watermarks(self.store)
         classified, counts = self.stage(lines, marks, started)
@@ -280,6 +281,8 @@ def extend_dictionaries(store: Store, batch: DataFrame, columns) -> tuple[DataFr
     and numbered in one pass."""
     dims = {column: store.read(schemas.DICTIONARY_OF[column]) for column in columns}
     stats = dimensions.dictionary_stats(dims)
+    removed = dict(store.read("given_ids").groupBy("column_name").agg(F.max("id")).collect())
+    stats = {column: (max(largest, removed.get(column, 0)), rows) for column, (largest, rows) in stats.items()}
     # Checkpointed: the rows are derived from the dictionaries they extend.
     added = dimensions.new_dictionary_entries(batch, dims, stats).checkpoint(eager=True)
     counts = {r["column_name"]: r["n"] for r in

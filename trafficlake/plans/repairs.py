@@ -25,7 +25,9 @@ from trafficlake.sources.workspace import write_once
 
 
 def finish_corrections(store: Store) -> None:
-    """Bring summaries up to date that a stopped job left behind its facts."""
+    """Complete what a stopped job left: files half replaced, and summaries
+    behind their facts."""
+    store.finish_rewrite()
     noted = store.read("corrections").groupBy("numproxy").agg(F.min("since").alias("since"))
     since = incremental.collect_cursor(noted, "since")
     if since:
@@ -131,6 +133,7 @@ def repair_rollups(store: Store) -> None:
     summarised anew.  A day without facts loses half of its rows if every one is
     stored an even number of times; otherwise it stays as it is.  Other stored
     partitions are not touched."""
+    store.finish_rewrite()
     traffic, stored = store.read("traffic"), store.read("quick_rollup")
     day = [F.col("numproxy").alias("_proxy"), utc_day(F.col("date")).alias("_day")]
     rows = stored.groupBy(*stored.columns).agg(F.count("*").alias("_copies")).select("*", *day)

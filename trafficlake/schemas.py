@@ -120,6 +120,19 @@ CORRECTIONS = T.StructType([
 ])
 """Proxies whose facts changed from a date on, until their summaries follow."""
 
+GIVEN_IDS = T.StructType([
+    T.StructField("column_name", T.StringType()),
+    T.StructField("id", T.LongType()),
+])
+"""Per dictionary, ids up to which none may be given again: the largest one
+before entries were removed."""
+
+REWRITES = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("path", T.StringType()),
+])
+"""The table that is being rewritten, and the folder of its new rows."""
+
 STORE_TABLES = {
     "traffic": TRAFFIC,
     "quick_rollup": ROLLUP,
@@ -130,6 +143,8 @@ STORE_TABLES = {
     "staging": STAGING,
     "cursors": CURSORS,
     "corrections": CORRECTIONS,
+    "given_ids": GIVEN_IDS,
+    "rewrites": REWRITES,
     "rejects": QUARANTINE,
 }
 

@@ -19,10 +19,13 @@ from pyspark.errors import AnalysisException
 
 from trafficlake import schemas
 from trafficlake.operators.joins import broadcast_if_small
-from trafficlake.sources.workspace import write_once
+from trafficlake.sources.workspace import new_folder
 
 SUFFIX = ".parquet"
 
+ROWS_PER_FILE = 4_000_000
+"""Rows of one file after a rewrite: some hundred megabytes of facts."""
+
 
 class Store:
     """Tables of one loader store under ``root``."""
@@ -89,7 +92,7 @@ class Store:
         parts = schemas.PARTITIONING[name]
         if set(values) != set(parts[:len(values)]):
             raise ValueError(f"{name} is partitioned by {parts}")
-        data_cols = [f for f in schema.fields if f.name not in parts]
+        data_cols = [f for f in schema.fields if f.name not in values]
         empty = self.spark.createDataFrame([], schemas.T.StructType(data_cols))
         sub = "/".join(f"{k}={values[k]}" for k in parts[:len(values)])
         remaining = parts[len(values):]
@@ -108,14 +111,69 @@ class Store:
         rows = marked.where("not _drop").drop("_drop")
         if added is not None:
             touched = touched.unionByName(added.select(*parts))
-        touched = write_once(touched.distinct(), "touched-partitions")
-        rows = rows.join(broadcast_if_small(touched), parts, "left_semi")
-        if added is not None:
-            rows = rows.unionByName(added)
-        rows = write_once(rows.select(*schemas.columns(schemas.STORE_TABLES[name])), "changed-rows")
-        for emptied in touched.join(rows.select(*parts).distinct(), parts, "left_anti").collect():
-            self.clear_partition(name, {k: str(v) for k, v in emptied.asDict().items()})
-        self.replace_partitions(name, rows)
+            rows = rows.unionByName(added.select(*rows.columns))
+        self.rewrite(name, rows, touched)
+
+    def rewrite(self, name: str, rows: DataFrame, touched: DataFrame | None = None,
+                keeps_rows: bool = False) -> None:
+        """Replace stored files by new ones, in a way that a stop cannot harm.
+
+        ``rows`` is the whole table as it should be, and ``touched`` lists the
+        partitions to replace; the others are neither read nor written.  A table
+        without partitions is replaced whole.  The new rows are written to the
+        shared working folder and noted in ``rewrites`` before any stored file
+        goes.  If the job stops after that, ``finish_rewrite`` completes it, so
+        the working folder has to outlive the job.  With ``keeps_rows``, a copy
+        whose number of rows differs from the stored one is refused."""
+        parts = schemas.PARTITIONING.get(name)
+        path, stored = new_folder(self.spark, "rewrite"), self.read(name)
+        if parts:
+            touched.select(*parts).distinct().write.parquet(f"{path}/partitions")
+            touched = self.spark.read.parquet(f"{path}/partitions")
+            if touched.isEmpty():
+                return
+            if "day" in parts:  # literals let the scan skip all other days
+                days = F.col("day").between(*[F.lit(day) for day in touched.agg(F.min("day"), F.max("day")).first()])
+                rows, stored = rows.where(days), stored.where(days)
+            listed = broadcast_if_small(touched)
+            rows, stored = rows.join(listed, parts, "left_semi"), stored.join(listed, parts, "left_semi")
+        rows.select(*schemas.columns(schemas.STORE_TABLES[name])).write.parquet(f"{path}/rows")
+        if keeps_rows:
+            before, after = stored.count(), self.spark.read.parquet(f"{path}/rows").count()
+            if before != after:
+                raise RuntimeError(f"{name} has {before} rows, but its copy has {after}; nothing was replaced")
+        self.overwrite("rewrites", self.spark.createDataFrame([(name, path)], schemas.REWRITES))
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Put the rows of a noted rewrite in place, from the start if a job
+        stopped while doing so.  Every job that changes the store begins with
+        this."""
+        noted = self.read("rewrites").collect()  # at most one
+        for name, path in noted:
+            rows = self.spark.read.schema(schemas.STORE_TABLES[name]).parquet(f"{path}/rows")
+            parts = schemas.PARTITIONING.get(name)
+            if parts:
+                touched = self.spark.read.parquet(f"{path}/partitions")
+                for emptied in touched.join(rows.select(*parts).distinct(), parts, "left_anti").collect():
+                    self.clear_partition(name, {k: str(v) for k, v in emptied.asDict().items()})
+            writer = in_large_files(rows, parts or []).write.mode("overwrite")
+            if parts:
+                writer = writer.partitionBy(*parts).option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path(name))
+        if noted:
+            self.overwrite("rewrites", self.spark.createDataFrame([], schemas.REWRITES))
+
+    def scattered(self, name: str) -> DataFrame:
+        """The partitions (for a table without any: one row) that have more files
+        than their rows need.  Reads no column of the files."""
+        parts = schemas.PARTITIONING.get(name, [])
+        if not self.exists(name):
+            return self.spark.createDataFrame([], schemas.STORE_TABLES[name]).select(*parts)
+        rows = self.spark.read.schema(schemas.STORE_TABLES[name]).parquet(self.path(name))
+        files = rows.groupBy(*parts, F.col("_metadata.file_path").alias("_file")).agg(F.count("*").alias("_rows"))
+        return (files.groupBy(*parts).agg(F.count("*").alias("_files"), F.sum("_rows").alias("_rows"))
+                .where(F.col("_files") > F.ceil(F.col("_rows") / ROWS_PER_FILE)))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a whole table: small ones, or to create a store from an export."""
@@ -123,6 +181,21 @@ class Store:
          .option("partitionOverwriteMode", "static").save(self.path(name)))
 
 
+def in_large_files(rows: DataFrame, parts: list) -> DataFrame:
+    """``rows``, read from files, dealt so that a write leaves at most one file
+    per started ``ROWS_PER_FILE`` rows of a partition.  Rows are dealt by their
+    place in the files read, so a repeated task deals them alike."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    needed = F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files")
+    columns = rows.columns
+    dealt = rows.select("*", place.alias("_place"))
+    if parts:
+        dealt = dealt.join(broadcast_if_small(rows.groupBy(*parts).agg(needed)), parts)
+    else:
+        dealt = dealt.withColumn("_files", F.lit(max(rows.agg(needed).first()["_files"], 1)))
+    return dealt.withColumn("_piece", F.pmod("_place", "_files")).repartition(*parts, "_piece").select(*columns)
+
+
 def read_store_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a stored table with a declared schema; a missing table reads as
     empty with the same schema.  Partition columns come from folder names
