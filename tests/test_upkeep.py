@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.fixtures import lines_df
-from tests.test_repairs import DAY, facts, line, load, store, summaries  # noqa: F401
+from tests.test_repairs import DAY, facts, line, load, store
 from trafficlake import schemas
 from trafficlake.operators import dimensions
 from trafficlake.plans import loader, upkeep
