@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 MARKS = ".,!?;:*$%&#|"
 """Punctuation that such tokenizers cut off the end of a word."""
@@ -22,6 +23,9 @@ MARKS = ".,!?;:*$%&#|"
 PLAIN = re.compile("[a-zß-öø-ÿ]+")
 """Lower-case words that need no Unicode normalisation."""
 
+MARKED = rf"^(?P<core>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[{MARKS}]*)$"
+"""The same words in any case, with marks behind them."""
+
 LONGEST_KEPT = 48
 """Words beyond this length (encoded data, text without blanks) seldom recur."""
 
@@ -42,9 +46,12 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 def drops_white_space(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer cuts texts at blanks, lower-cases them, leaves
-    the blanks out and cuts ``MARKS`` off the ends of words."""
+    the blanks out, cuts ``MARKS`` off the ends of words and has tokens of their
+    own for the ends of words."""
     if tokenizer.pre_tokenizer is None or tokenizer.normalizer is None:
         return False
+    if not getattr(tokenizer.model, "end_of_word_suffix", None):
+        return False
     text = tokenizer.normalizer.normalize_str(f"One two  .. 3 \n four{MARKS}")
     pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text)
     return [p for p, _ in pieces] == ["one", "two", "..", "3", "four", MARKS]
@@ -81,6 +88,11 @@ class WordEncoder:
             # Plain words pass normalisation unchanged, so the merges alone
             # encode them once their letters are written as the model has them.
             self.merges = Tokenizer(self.tokenizer.model)
+            self.merges.pre_tokenizer = WhitespaceSplit()
+            vocabulary = self.merges.get_vocab()
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            suffix = self.merges.model.end_of_word_suffix
+            self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
             letters = [chr(c) for c in range(0x61, 0x100) if PLAIN.fullmatch(chr(c))]
             pieces = ((c, self.tokenizer.pre_tokenizer.pre_tokenize_str(c)) for c in letters)
             self.letters = str.maketrans({c: p[0][0] for c, p in pieces})
@@ -101,52 +113,66 @@ class WordEncoder:
         """The ids of all texts in one array, and where each text's begin."""
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        found = self._words(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        table = np.frombuffer(b"".join(found), "<u4")
-        words = coded.indices.to_numpy()
-        counts = sizes[words]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        ids = table[np.repeat(starts[words] - ends[:-1], counts) + np.arange(ends[-1])]
+        ids, ends = joined(*self._words(coded.dictionary), coded.indices.to_numpy())
         bounds = split.offsets.to_numpy()
         return ids, ends[bounds - bounds[0]]
 
-    def _words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word."""
-        known, rare = self.known, {}
-        new = [w for w in words if w not in known]
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in one array, and how many each has."""
+        parts = pc.extract_regex(words, MARKED)
+        cores = pc.coalesce(pc.utf8_lower(pc.struct_field(parts, "core")), words).dictionary_encode()
+        marks = pc.fill_null(pc.struct_field(parts, "marks"), "").dictionary_encode()
+        found = self._cores(strings(cores.dictionary))
+        pairs = np.empty(2 * len(words), np.int64)
+        pairs[::2] = cores.indices.to_numpy()
+        pairs[1::2] = marks.indices.to_numpy()
+        pairs[1::2] += len(found)
+        found += token_ids(self.tokenizer, strings(marks.dictionary))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids, ends = joined(np.frombuffer(b"".join(found), "<u4"), sizes, pairs)
+        return ids, np.diff(ends[::2])
+
+    def _cores(self, cores: list[str]) -> list[bytes]:
+        """The ids of plain words in lower case and of all other words."""
+        known, older = self.known, self.older
+        found = list(map(known.get, cores))
+        new = [core for core, ids in zip(cores, found) if ids is None]
         if new:
-            rare = {w: b"" for w in new if len(w) > LONGEST_KEPT}
-            rare = dict(zip(rare, token_ids(self.tokenizer, list(rare))))
-            self._learn([w for w in new if w not in rare])
-        found = [known[w] if w in known else rare[w] for w in words] if rare else [known[w] for w in words]
+            fresh = {core: older[core] for core in new if core in older}
+            new = [core for core in new if core not in fresh]
+            plain = list(filter(PLAIN.fullmatch, new))
+            fresh.update(zip(plain, self._merged(plain)))
+            others = [core for core in new if core not in fresh]
+            fresh.update(zip(others, token_ids(self.tokenizer, others)))
+            known.update((core, ids) for core, ids in fresh.items() if len(core) <= LONGEST_KEPT)
+            found = [fresh[core] if ids is None else ids for core, ids in zip(cores, found)]
         if len(known) > self.max_words // 2:
             self.older, self.known = known, {}
         return found
 
-    def _learn(self, words: list[str]) -> None:
-        known, older = self.known, self.older
-        cores, others = [], []
-        for word in words:
-            if word in older:
-                known[word] = older[word]
-                continue
-            core = word.rstrip(MARKS)
-            lower = core.lower()
-            if PLAIN.fullmatch(lower):
-                cores.append((word, lower, word[len(core):]))
-            else:
-                others.append(word)
-        plain = {lower for _, lower, _ in cores}
-        known.update((w, older[w]) for w in plain if w in older)
-        fresh = [w for w in plain if w not in known]
-        known.update(zip(fresh, token_ids(self.merges, [w.translate(self.letters) for w in fresh])))
-        marks = list({mark for _, _, mark in cores})
-        ends = dict(zip(marks, token_ids(self.tokenizer, marks)))
-        for word, lower, mark in cores:
-            known[word] = known[lower] + ends[mark] if mark else known[lower]
-        known.update(zip(others, token_ids(self.tokenizer, others)))
+    def _merged(self, words: list[str]) -> list[bytes]:
+        """The ids of plain words, many encoded as one text."""
+        found = []
+        for start in range(0, len(words), 4096):
+            some = words[start:start + 4096]
+            encoding, = self.merges.encode_batch_fast([" ".join(some).translate(self.letters)], add_special_tokens=False)
+            ids = np.array(encoding.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            ids = ids.tobytes()
+            found += [ids[a:b] for a, b in zip([0, *ends], ends)]
+        return found
+
+
+def strings(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def joined(ids: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` (of these ``sizes``) in the given order, and where
+    each begins, the end included."""
+    starts, counts = np.cumsum(sizes) - sizes, sizes[order]
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    return ids[np.repeat(starts[order] - ends[:-1], counts) + np.arange(ends[-1])], ends
 
 
 @lru_cache(maxsize=1)
