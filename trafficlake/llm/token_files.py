@@ -75,12 +75,10 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = 1,
 
     def count(batches):
         seen = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch[0]:
-                more = np.bincount(np.frombuffer(ids.as_buffer(), held))
-                if len(more) > len(seen):
-                    seen = np.pad(seen, (0, len(more) - len(seen)))
-                seen[:len(more)] += more
+        for batch in few_rows(batches, 1024):
+            more = np.bincount(np.frombuffer(b"".join(batch[0].to_pylist()), held), minlength=len(seen))
+            more[:len(seen)] += seen
+            seen = more
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["token", "count"])
 
@@ -111,10 +109,11 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = 1,
                 [*batch.columns, pa.array(first), pa.array([file] * len(batch), pa.int32())],
                 ["id", "n_tokens", "control", "data", "first", "file"])
 
-    columns = f"id {kind}, n_tokens long, control binary, data binary"
+    columns = f"id {kind}, n_tokens long, control binary, data binary, first long, file int"
     # Finding the ranges reads all rows once more, so ids are coded after it.
-    (encoded.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(code, columns)
-     .mapInArrow(place, f"{columns}, first long, file int").write.parquet(f"{folder}/tokens"))
+    (encoded.repartitionByRange("id").sortWithinPartitions("id")
+     .mapInArrow(lambda batches: place(code(batches)), columns)
+     .write.parquet(f"{folder}/tokens"))
 
     # One row per file.
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
