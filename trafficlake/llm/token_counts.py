@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficlake.llm.words import WordEncoder
+from trafficlake.llm.words import word_encoder
 
 CHUNK_CHARS = 32768
 OVERLAP_CHARS = 256
@@ -26,7 +26,7 @@ class JsonCounter:
     """Counts with a ``.json`` file of the tokenizers library."""
 
     def __init__(self, path: str):
-        self.words = WordEncoder(path)
+        self.words = word_encoder(path)
 
     def count(self, texts: pa.Array) -> list[int]:
         return [len(ids) for ids in self.words.encode(texts)]
