@@ -9,7 +9,7 @@ import xxhash
 
 from tests.llm.texts import no_documents, odd_documents, odd_texts, words
 from trafficlake.llm.components import connected_components
-from trafficlake.llm.grid_join import near_embeddings
+from trafficlake.llm.grid_join import near_embeddings, tile_pairs
 from trafficlake.llm.simhash import (close_pairs, drop_near_duplicates, fingerprint, near_duplicates, near_links,
                                      split_mask)
 
@@ -146,3 +146,12 @@ def test_near_embeddings_of_every_length(spark):
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
     found = {r.vec_id: (r.n_links, r.component_id) for r in near_embeddings(table).collect()}
     assert found == {0: (1, 0), 1: (0, 1), 2: (1, 0), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
+def test_a_block_is_sent_once_per_tile(spark):
+    count, size = 64, 8
+    pairs = spark.createDataFrame([(a, b) for a in range(count) for b in range(a, count)], "a long, b long")
+    found = tile_pairs(pairs, size).collect()
+    assert len(found) == count * count // size
+    assert all(row.block // size in (row.one, row.other) for row in found)
+    assert sorted((row.block, b) for row in found for b in row.partners) == sorted(map(tuple, pairs.collect()))
