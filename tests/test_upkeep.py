@@ -9,7 +9,7 @@ from tests.test_repairs import DAY, facts, line, load, store
 from trafficlake import schemas
 from trafficlake.operators import dimensions
 from trafficlake.plans import loader, upkeep
-from trafficlake.sources.store import Store
+from trafficlake.sources.store import Store, in_large_files
 
 
 def contents(store):
@@ -162,3 +162,12 @@ def test_upkeep_of_an_empty_store(spark, store, scratch):
     upkeep.forget_users(store, spark.createDataFrame([], "name string"))
     upkeep.merge_stores(store, Store(spark, scratch + "/none"), lambda proxy: proxy)
     assert store.read("traffic").isEmpty()
+
+
+def test_each_task_of_a_merge_writes_one_file(spark, scratch, monkeypatch):
+    monkeypatch.setattr("trafficlake.sources.store.ROWS_PER_FILE", 50)
+    spark.range(600).selectExpr("id", "id % 7 as day").write.parquet(scratch + "/rows")
+    dealt = in_large_files(spark.read.parquet(scratch + "/rows"), ["day"])
+    tasks = [task for task in dealt.rdd.glom().collect() if task]
+    assert len(tasks) == 14 and all(len({row.day for row in task}) == 1 for task in tasks)
+    assert sorted(row.id for task in tasks for row in task) == list(range(600))

@@ -40,7 +40,7 @@ def compact_store(store: Store) -> None:
     for name in GROWING_TABLES:
         scattered = store.scattered(name)
         if name in schemas.PARTITIONING or not scattered.isEmpty():
-            store.rewrite(name, store.read(name), scattered, keeps_rows=True)
+            store.rewrite(name, store.read(name), scattered, keeps_rows=True, merge=True)
 
 
 def with_new_ids(rows: DataFrame, new_ids: dict) -> DataFrame:

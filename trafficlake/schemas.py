@@ -130,8 +130,10 @@ before entries were removed."""
 REWRITES = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("path", T.StringType()),
+    T.StructField("merge", T.BooleanType()),
 ])
-"""The table that is being rewritten, and the folder of its new rows."""
+"""The table that is being rewritten, the folder of its new rows, and whether they
+are merged into few files."""
 
 STORE_TABLES = {
     "traffic": TRAFFIC,

@@ -15,6 +15,7 @@ protocol: appends add files, and replacements overwrite whole partitions.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from trafficlake import schemas
@@ -23,8 +24,9 @@ from trafficlake.sources.workspace import new_folder
 
 SUFFIX = ".parquet"
 
-ROWS_PER_FILE = 4_000_000
-"""Rows of one file after a rewrite: some hundred megabytes of facts."""
+ROWS_PER_FILE = 1_000_000
+"""Rows of one file after a merge.  The task that writes a file sorts its rows, so
+this bounds the memory it takes."""
 
 
 class Store:
@@ -59,11 +61,11 @@ class Store:
 
     # --- writes --------------------------------------------------------
 
-    def _writer(self, name: str, df: DataFrame):
+    def _writer(self, name: str, df: DataFrame, laid_out: bool = False):
         schema = schemas.STORE_TABLES[name]
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         parts = schemas.PARTITIONING.get(name)
-        if parts:
+        if parts and not laid_out:
             # One writer per partition value would put a hot proxy's whole
             # day into one task; rebalancing lets adaptive execution split
             # large partitions and merge small ones into files of the
@@ -74,14 +76,15 @@ class Store:
             writer = writer.partitionBy(*parts)
         return writer
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add the rows as new files; stored files are not touched."""
-        self._writer(name, df).mode("append").save(self.path(name))
+    def append(self, name: str, df: DataFrame, laid_out: bool = False) -> None:
+        """Add the rows as new files; stored files are not touched.  Rows that are
+        ``laid_out``, each task holding few partitions, are written as they lie."""
+        self._writer(name, df, laid_out).mode("append").save(self.path(name))
 
-    def replace_partitions(self, name: str, df: DataFrame) -> None:
+    def replace_partitions(self, name: str, df: DataFrame, laid_out: bool = False) -> None:
         """Overwrite exactly the partitions that ``df`` has rows for; the
-        others stay as they are."""
-        (self._writer(name, df).mode("overwrite")
+        others stay as they are.  For ``laid_out`` see ``append``."""
+        (self._writer(name, df, laid_out).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").save(self.path(name)))
 
     def clear_partition(self, name: str, values: dict) -> None:
@@ -101,21 +104,23 @@ class Store:
             writer = writer.partitionBy(*remaining)
         writer.save(f"{self.path(name)}/{sub}")
 
-    def change_rows(self, name: str, marked: DataFrame, added: DataFrame | None = None) -> None:
+    def change_rows(self, name: str, marked: DataFrame, added: DataFrame | None = None,
+                    added_to: DataFrame | None = None) -> None:
         """Delete the rows of a partitioned table whose ``_drop`` is true, and add
-        ``added``.  ``marked`` is the whole table with that column.  Partitions
+        ``added``.  ``marked`` is the whole table with that column, and ``added_to``
+        lists the partitions of ``added`` if they are known without it.  Partitions
         without a change are not touched; the others are replaced by one write,
         and those left without rows are emptied before."""
         parts = schemas.PARTITIONING[name]
         touched = marked.where("_drop").select(*parts)
         rows = marked.where("not _drop").drop("_drop")
         if added is not None:
-            touched = touched.unionByName(added.select(*parts))
+            touched = touched.unionByName((added if added_to is None else added_to).select(*parts))
             rows = rows.unionByName(added.select(*rows.columns))
         self.rewrite(name, rows, touched)
 
     def rewrite(self, name: str, rows: DataFrame, touched: DataFrame | None = None,
-                keeps_rows: bool = False) -> None:
+                keeps_rows: bool = False, merge: bool = False) -> None:
         """Replace stored files by new ones, in a way that a stop cannot harm.
 
         ``rows`` is the whole table as it should be, and ``touched`` lists the
@@ -124,7 +129,8 @@ class Store:
         shared working folder and noted in ``rewrites`` before any stored file
         goes.  If the job stops after that, ``finish_rewrite`` completes it, so
         the working folder has to outlive the job.  With ``keeps_rows``, a copy
-        whose number of rows differs from the stored one is refused."""
+        whose number of rows differs from the stored one is refused.  With
+        ``merge``, the rows are shuffled into as few files as they need."""
         parts = schemas.PARTITIONING.get(name)
         path, stored = new_folder(self.spark, "rewrite"), self.read(name)
         if parts:
@@ -142,7 +148,7 @@ class Store:
             before, after = stored.count(), self.spark.read.parquet(f"{path}/rows").count()
             if before != after:
                 raise RuntimeError(f"{name} has {before} rows, but its copy has {after}; nothing was replaced")
-        self.overwrite("rewrites", self.spark.createDataFrame([(name, path)], schemas.REWRITES))
+        self.overwrite("rewrites", self.spark.createDataFrame([(name, path, merge)], schemas.REWRITES))
         self.finish_rewrite()
 
     def finish_rewrite(self) -> None:
@@ -150,14 +156,16 @@ class Store:
         stopped while doing so.  Every job that changes the store begins with
         this."""
         noted = self.read("rewrites").collect()  # at most one
-        for name, path in noted:
+        for name, path, merge in noted:
             rows = self.spark.read.schema(schemas.STORE_TABLES[name]).parquet(f"{path}/rows")
             parts = schemas.PARTITIONING.get(name)
             if parts:
                 touched = self.spark.read.parquet(f"{path}/partitions")
                 for emptied in touched.join(rows.select(*parts).distinct(), parts, "left_anti").collect():
                     self.clear_partition(name, {k: str(v) for k, v in emptied.asDict().items()})
-            writer = in_large_files(rows, parts or []).write.mode("overwrite")
+            # An unpartitioned table is small.
+            merged = in_large_files(rows, parts or []) if merge or not parts else rows
+            writer = merged.write.mode("overwrite")
             if parts:
                 writer = writer.partitionBy(*parts).option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path(name))
@@ -183,17 +191,24 @@ class Store:
 
 def in_large_files(rows: DataFrame, parts: list) -> DataFrame:
     """``rows``, read from files, dealt so that a write leaves at most one file
-    per started ``ROWS_PER_FILE`` rows of a partition.  Rows are dealt by their
-    place in the files read, so a repeated task deals them alike."""
+    per started ``ROWS_PER_FILE`` rows of a partition.  Each file is written by a
+    task of its own.  Rows are dealt by their place in the files read, so a
+    repeated task deals them alike."""
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    needed = F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files")
     columns = rows.columns
+    # One row per partition.
+    sizes = rows.groupBy(*parts).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files")).collect()
+    firsts, total = [], 0
+    for size in sizes:
+        firsts.append((*size, total))
+        total += size["_files"]
     dealt = rows.select("*", place.alias("_place"))
-    if parts:
-        dealt = dealt.join(broadcast_if_small(rows.groupBy(*parts).agg(needed)), parts)
-    else:
-        dealt = dealt.withColumn("_files", F.lit(max(rows.agg(needed).first()["_files"], 1)))
-    return dealt.withColumn("_piece", F.pmod("_place", "_files")).repartition(*parts, "_piece").select(*columns)
+    kinds = [rows.schema[part] for part in parts]
+    kinds = T.StructType([*kinds, T.StructField("_files", T.LongType()), T.StructField("_first", T.LongType())])
+    listed = F.broadcast(rows.sparkSession.createDataFrame(firsts, kinds))
+    dealt = dealt.join(listed, parts) if parts else dealt.crossJoin(listed)
+    task = F.col("_first") + F.pmod("_place", "_files")
+    return dealt.repartitionById(max(total, 1), task.cast("int")).select(*columns)
 
 
 def read_store_table(spark: SparkSession, path: str, schema) -> DataFrame:
