@@ -44,6 +44,27 @@ def test_file_stream_equals_batch_loads_across_restart(spark, scratch):
     assert store.read("run_log").count() == 2
 
 
+def test_waiting_files_are_loaded_together_as_if_one_by_one(spark, scratch):
+    # Made-up requests: the second file repeats lines of the first and has older
+    # ones, the third repeats one more often, and another proxy logs meanwhile.
+    def line(second, size=1, login="ann"):
+        return f"{1_704_067_200 + second}.000 5 10.0.0.1 TCP_MISS/200 {size} GET http://a.test/ {login} DIRECT/- -"
+
+    files = {"/proxy1/access.log-1": [line(10), line(20), line(20), line(5)],
+             "/proxy1/access.log-2": [line(20), line(19), line(30), line(15, 7), line(30)],
+             "/proxy2/access.log-1": [line(1), line(2), "made-up bad line"],
+             "/proxy1/access.log-3": [line(30), line(30), line(30), line(29), line(31, login="eve")]}
+    logs, together, single = scratch + "/logs", Store(spark, scratch + "/together"), Store(spark, scratch + "/single")
+    for turn, (name, lines) in enumerate(files.items()):
+        _write(logs + name, lines, mtime=1_700_000_000 + turn * 10)
+        IncrementalLoader(spark, single).run(lines_df(spark, lines, proxy=int(name[6]), file_name=name))
+    start_ingest_stream(spark, logs, together.root, scratch + "/ckpt", root=logs, available_now=True).awaitTermination()
+    assert _facts(together) == _facts(single) and len(_facts(single)) == 10
+    assert together.read("run_log").count() == 1
+    for name in ("rejects", "quick_rollup"):
+        assert together.read(name).count() == single.read(name).count()
+
+
 def test_streaming_rollup_counts_each_line_once(spark, scratch):
     source = scratch + "/lines"
     # the later lines arrive first
