@@ -57,3 +57,16 @@ def test_checksum_collisions_stay_apart(spark):
               "site string, method string, mime string, numproxy int"))
     out = sorted((r["site"], r["sizeinbytes"]) for r in rollups.rollup_user_hour(facts).collect())
     assert out == [("buckeroo.com:443", 20), ("plumless.com:443", 10)]
+
+
+def test_ranges_of_facts_keep_groups_whole(spark, monkeypatch):
+    monkeypatch.setattr("trafficlake.operators.rollups.FACTS_PER_TASK", 5)
+    facts = day_of(spark.range(60).selectExpr(
+        "cast(1704067200 + id % 7 * 1800 as decimal(13,3)) as date", "id % 3 as ipaddress",
+        "if(id % 5 = 0, null, id % 2) as login", "1L as httpstatus", "id as sizeinbytes",
+        "if(id % 11 = 0, null, concat('http://host', id % 4, '.test/', id % 3)) as site",
+        "'GET' as method", "'-' as mime", "cast(id % 2 as int) as numproxy"))
+    found = rollups.rollups_of(facts)
+    want = rollups.combine_rollups(rollups.rollup_user_hour(facts), rollups.rollup_site(facts))
+    assert found.rdd.getNumPartitions() > 5
+    assert sorted(map(str, found.select(want.columns).collect())) == sorted(map(str, want.collect()))

@@ -22,6 +22,9 @@ from trafficlake.functions import hour_index, site_key, utc_day
 
 USER_HOUR, SITE = 1, 2
 
+FACTS_PER_TASK = 500_000
+"""Facts that one task summarises, about."""
+
 
 def rollup_user_hour(traffic: DataFrame) -> DataFrame:
     """Bytes per proxy, site key, hour, login, address and status (``par`` 1).
@@ -69,28 +72,28 @@ def combine_rollups(user_hour: DataFrame, site: DataFrame) -> DataFrame:
 def rollups_of(traffic: DataFrame) -> DataFrame:
     """Both summary grains of a set of facts, ready to store.
 
-    Equal to ``combine_rollups(rollup_user_hour(f), rollup_site(f))`` but
-    computed in one pass over the facts: a single aggregation over two
-    grouping sets, told apart by whether ``date`` is one of the keys."""
-    user_hour_keys = ["numproxy", "_key", "_hour", "login", "ipaddress", "httpstatus"]
-    site_keys = ["numproxy", "date", "site"]
-    keyed = traffic.select(
+    Equal to ``combine_rollups(rollup_user_hour(f), rollup_site(f))``, but the
+    facts are shuffled once, into ranges of proxy, hour and site key.  Each group
+    of either grain lies in one range.  A range covers few days, so storing the
+    rows needs no further shuffle, and its size bounds the memory of a task."""
+    facts = traffic.select(
         "numproxy", "date", "site", "sizeinbytes", "login", "ipaddress", "httpstatus",
         site_key(F.col("site")).alias("_key"), hour_index(F.col("date")).alias("_hour"))
-    both = keyed.groupingSets([user_hour_keys, site_keys], *user_hour_keys, "date", "site").agg(
-        F.min("date").alias("_first"), F.sum("sizeinbytes").alias("sizeinbytes"),
-        F.grouping("date").alias("_user_hour"))
-    user_hour = F.col("_user_hour") == 1
-    zero = F.lit(0).cast("bigint")
-    out = both.select(
-        F.when(user_hour, F.col("_first")).otherwise(F.col("date")).alias("date"),
+    place = ["numproxy", "_hour", "_key"]
+    ranges = traffic.count() // FACTS_PER_TASK + 1
+    user_hour, zero = F.col("par") == USER_HOUR, F.lit(0).cast("bigint")
+    keyed = facts.repartitionByRange(ranges, *place).select(
+        "*", F.explode(F.array(F.lit(USER_HOUR), F.lit(SITE))).alias("par")).select(
+        *place, "par", "date", "sizeinbytes",
+        F.when(~user_hour, F.col("site")).alias("_site"),
+        F.when(~user_hour, F.col("date")).alias("_date"),
         F.when(user_hour, F.col("login")).otherwise(zero).alias("login"),
         F.when(user_hour, F.col("ipaddress")).otherwise(zero).alias("ipaddress"),
-        "sizeinbytes",
-        F.when(user_hour, F.col("_key")).otherwise(site_key(F.col("site"))).alias("site"),
-        F.when(user_hour, F.col("httpstatus")).alias("httpstatus"),
-        F.when(user_hour, F.lit(USER_HOUR)).otherwise(F.lit(SITE)).alias("par"),
-        "numproxy")
+        F.when(user_hour, F.col("httpstatus")).alias("httpstatus"))
+    both = keyed.groupBy(*place, "par", "_site", "_date", "login", "ipaddress", "httpstatus").agg(
+        F.min("date").alias("date"), F.sum("sizeinbytes").alias("sizeinbytes"))
+    out = both.select("date", "login", "ipaddress", "sizeinbytes", F.col("_key").alias("site"),
+                      "httpstatus", "par", "numproxy")
     return out.withColumn("day", utc_day(F.col("date")))
 
 

@@ -367,11 +367,11 @@ def replace_rollup_tail(store: Store, rows: DataFrame, last_days: dict, proxies,
     tail = stored.where(F.col("numproxy").isin(proxies) & incremental.per_proxy(
         last_days, lambda d: F.col("day") >= _day_literal(d), True))
     if covered is None:
-        covered = rows
+        covered = rows = write_once(rows, "new-summaries")
     # both lists hold at most one entry per proxy and day since the cursor
     fresh = {(r["numproxy"], r["day"]) for r in covered.select("numproxy", "day").distinct().collect()}
     stale = {(r["numproxy"], r["day"]) for r in tail.select("numproxy", "day").distinct().collect()} - fresh
-    store.replace_partitions("quick_rollup", rows)
+    store.replace_partitions("quick_rollup", rows, laid_out=True)
     for proxy, day in sorted(stale):
         store.clear_partition("quick_rollup", {"numproxy": proxy, "day": day.isoformat()})
 
