@@ -146,7 +146,8 @@ def repair_rollups(store: Store) -> None:
     halved = marked.where("_twice and not _new").withColumn("_copies", F.expr("_copies div 2"))
     added = rollups_of(traffic).unionByName(incremental.expand_counts(halved, stored.columns, "_copies"))
     all_rows = incremental.expand_counts(marked.withColumn("_drop", F.expr("_new or _twice")), [*stored.columns, "_drop"], "_copies")
-    store.change_rows("quick_rollup", all_rows, added)
+    changed = present.union(halved.select("_proxy", "_day", "_new")).toDF("numproxy", "day", "_new")
+    store.change_rows("quick_rollup", all_rows, added, changed)
 
 
 def expire_facts(store: Store, keep_days: int) -> None:
