@@ -138,16 +138,20 @@ def expand_counts(counted: DataFrame, cols, count_col: str) -> DataFrame:
 
     A row with very many copies is first cut into chunks of at most
     REPLICATE_CHUNK copies, and the chunks are rebalanced across tasks, so
-    no single task produces all copies of a hot row."""
+    no single task produces all copies of a hot row.  All other rows stay where
+    they are."""
     chunk = F.lit(REPLICATE_CHUNK)
-    chunks = counted.select(
+    copy = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(count_col).cast("bigint"))).alias("_copy")
+    few = counted.where(F.col(count_col) <= chunk).select(*cols, copy).drop("_copy")
+    chunks = counted.where(F.col(count_col) > chunk).select(
         *cols, F.col(count_col),
         F.explode(F.sequence(F.lit(0), F.floor((F.col(count_col) - 1) / chunk).cast("bigint"))).alias("_chunk"))
     sized = chunks.select(
         *cols, F.least(chunk, F.col(count_col) - F.col("_chunk") * chunk).alias("_n"))
-    return (sized.hint("rebalance")
+    many = (sized.hint("rebalance")
             .select(*cols, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
             .drop("_copy"))
+    return few.unionByName(many)
 
 
 def replay_guard(encoded: DataFrame, traffic: DataFrame, earliest=None) -> DataFrame:
