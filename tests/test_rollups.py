@@ -70,3 +70,13 @@ def test_ranges_of_facts_keep_groups_whole(spark, monkeypatch):
     want = rollups.combine_rollups(rollups.rollup_user_hour(facts), rollups.rollup_site(facts))
     assert found.rdd.getNumPartitions() > 5
     assert sorted(map(str, found.select(want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_facts_are_shuffled_once_and_without_their_keys(spark, monkeypatch):
+    monkeypatch.setattr("trafficlake.operators.rollups.FACTS_PER_TASK", 2)
+    facts, _ = _facts(spark)
+    facts = spark.createDataFrame(facts.collect(), facts.schema)
+    plan = rollups.rollups_of(facts)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange " in line and "BroadcastExchange" not in line]
+    assert len(shuffles) == 1 and "_key" not in shuffles[0]
+    assert "rangepartitioning" not in plan  # it would read all facts twice

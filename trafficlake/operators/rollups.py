@@ -69,28 +69,48 @@ def combine_rollups(user_hour: DataFrame, site: DataFrame) -> DataFrame:
     return both.withColumn("day", utc_day(F.col("date")))
 
 
+def _tasks_of_days(facts: DataFrame) -> tuple[DataFrame, int]:
+    """``_proxy, _day, _first, _tasks``: which tasks, from ``_first`` on, summarise
+    the facts of a proxy's day, so that each has about FACTS_PER_TASK; and the
+    number of all tasks."""
+    sizes = facts.groupBy("numproxy", "_day").agg(F.count("*").alias("_n"))
+    listed, before = [], 0
+    for proxy, day, n in sizes.orderBy("numproxy", "_day").collect():  # one row per proxy and day
+        first, last = before // FACTS_PER_TASK, (before + n - 1) // FACTS_PER_TASK
+        listed.append((proxy, day, first, last - first + 1))
+        before += n
+    tasks = facts.sparkSession.createDataFrame(listed, "_proxy int, _day long, _first int, _tasks int")
+    return tasks, before // FACTS_PER_TASK + 1
+
+
 def rollups_of(traffic: DataFrame) -> DataFrame:
     """Both summary grains of a set of facts, ready to store.
 
     Equal to ``combine_rollups(rollup_user_hour(f), rollup_site(f))``, but the
-    facts are shuffled once, into ranges of proxy, hour and site key.  Each group
-    of either grain lies in one range.  A range covers few days, so storing the
-    rows needs no further shuffle, and its size bounds the memory of a task."""
-    facts = traffic.select(
-        "numproxy", "date", "site", "sizeinbytes", "login", "ipaddress", "httpstatus",
-        site_key(F.col("site")).alias("_key"), hour_index(F.col("date")).alias("_hour"))
-    place = ["numproxy", "_hour", "_key"]
-    ranges = traffic.count() // FACTS_PER_TASK + 1
+    facts are shuffled once.  A task gets the facts of few days, so storing the rows
+    needs no further shuffle, and their number bounds its memory.  The facts of a day
+    with many are dealt by hour and site key, so each group of either grain lies in
+    one task."""
+    hour, key = hour_index(F.col("date")), site_key(F.col("site"))
+    facts = traffic.select("numproxy", "date", "site", "sizeinbytes", "login", "ipaddress", "httpstatus",
+                           F.floor(hour / 24).alias("_day"))
+    tasks, number = _tasks_of_days(facts)
+    same_day = facts["numproxy"].eqNullSafe(tasks["_proxy"]) & facts["_day"].eqNullSafe(tasks["_day"])
+    part = F.when(F.col("_tasks") > 1, F.pmod(F.xxhash64(hour, key), "_tasks")).otherwise(0)
+    dealt = facts.join(F.broadcast(tasks), same_day).select(
+        *[c for c in facts.columns if c != "_day"], (F.col("_first") + part).cast("int").alias("_task"))
     user_hour, zero = F.col("par") == USER_HOUR, F.lit(0).cast("bigint")
-    keyed = facts.repartitionByRange(ranges, *place).select(
-        "*", F.explode(F.array(F.lit(USER_HOUR), F.lit(SITE))).alias("par")).select(
-        *place, "par", "date", "sizeinbytes",
+    # A generator keeps the hour and the key from being found once per grain.
+    placed = dealt.repartitionById(number, F.col("_task")).select(
+        "*", F.inline(F.array(F.struct(hour.alias("_hour"), key.alias("_key")))))
+    keyed = placed.select("*", F.explode(F.array(F.lit(USER_HOUR), F.lit(SITE))).alias("par")).select(
+        "_task", "numproxy", "_hour", "_key", "par", "date", "sizeinbytes",
         F.when(~user_hour, F.col("site")).alias("_site"),
         F.when(~user_hour, F.col("date")).alias("_date"),
         F.when(user_hour, F.col("login")).otherwise(zero).alias("login"),
         F.when(user_hour, F.col("ipaddress")).otherwise(zero).alias("ipaddress"),
         F.when(user_hour, F.col("httpstatus")).alias("httpstatus"))
-    both = keyed.groupBy(*place, "par", "_site", "_date", "login", "ipaddress", "httpstatus").agg(
+    both = keyed.groupBy("_task", "numproxy", "_hour", "_key", "par", "_site", "_date", "login", "ipaddress", "httpstatus").agg(
         F.min("date").alias("date"), F.sum("sizeinbytes").alias("sizeinbytes"))
     out = both.select("date", "login", "ipaddress", "sizeinbytes", F.col("_key").alias("site"),
                       "httpstatus", "par", "numproxy")
