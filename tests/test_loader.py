@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from trafficlake.operators import dimensions
+from trafficlake.operators import dimensions, incremental
 from trafficlake.plans.loader import IncrementalLoader
 from trafficlake.sources.store import Store
 from tests.fixtures import GOLDEN_LOG, lines_df
@@ -158,3 +158,11 @@ def test_summaries_cut_short_are_completed(spark, store, scratch):
     store.append("quick_rollup", whole.read("quick_rollup").where(F.col("day") == newest))
     load(spark, store, GOLDEN_LOG)
     assert rollup_bytes(store) == rollup_bytes(whole)
+
+
+def test_new_records_are_staged_without_a_shuffle(spark, store, monkeypatch):
+    append, laid_out = Store.append, {}
+    monkeypatch.setattr(Store, "append", lambda self, name, rows, laid=False, **more: laid_out.update(
+        {name: more.get("laid_out", laid)}) or append(self, name, rows, laid, **more))
+    load(spark, store, GOLDEN_LOG)
+    assert laid_out["staging"] and not laid_out["traffic"]

@@ -234,7 +234,8 @@ class IncrementalLoader:
                            [proxy for proxy, c in counts.items() if c["rejected"]])
         if any(c["new"] for c in counts.values()):
             records = new_records(classified) if turns is None else without_repeats_of_files(classified)
-            self.store.append("staging", records)
+            # Lines come file by file, so a task has records of few proxies.
+            self.store.append("staging", records, laid_out=turns is None)
         return classified, counts
 
     def extend_dictionaries(self, staged: DataFrame) -> tuple[dict, dict]:
