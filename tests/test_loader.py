@@ -166,3 +166,13 @@ def test_new_records_are_staged_without_a_shuffle(spark, store, monkeypatch):
         {name: more.get("laid_out", laid)}) or append(self, name, rows, laid, **more))
     load(spark, store, GOLDEN_LOG)
     assert laid_out["staging"] and not laid_out["traffic"]
+
+
+def test_records_are_compared_only_with_facts_of_their_proxy_since_its_first(spark, store, monkeypatch):
+    load(spark, store, GOLDEN_LOG)
+    guard, compared = incremental.replay_guard, []
+    monkeypatch.setattr(incremental, "replay_guard", lambda encoded, stored, first: compared.append(
+        stored.count()) or guard(encoded, stored, first))
+    report = IncrementalLoader(spark, store).run(
+        lines_df(spark, GOLDEN_LOG[-1:]).unionByName(lines_df(spark, GOLDEN_LOG, proxy=2)))
+    assert compared == [1] and report.added == 6

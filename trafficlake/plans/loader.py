@@ -253,7 +253,9 @@ class IncrementalLoader:
         self._earliest = None
         dims, sizes = self.extend_dictionaries(staged)
         encoded = dimensions.encode_traffic(staged, dims, sizes)
-        guarded = incremental.replay_guard(encoded, self.store.read("traffic"), min(earliest.values(), default=None))
+        # Facts older than their proxy's first staged record match none.
+        stored = self.store.read("traffic").where(incremental.since_condition(earliest, False))
+        guarded = incremental.replay_guard(encoded, stored, min(earliest.values(), default=None))
         return append_facts(self.store, guarded)
 
     def refresh_rollups(self) -> None:
