@@ -161,9 +161,9 @@ def test_summaries_cut_short_are_completed(spark, store, scratch):
 
 
 def test_new_records_are_staged_without_a_shuffle(spark, store, monkeypatch):
-    append, laid_out = Store.append, {}
-    monkeypatch.setattr(Store, "append", lambda self, name, rows, laid=False, **more: laid_out.update(
-        {name: more.get("laid_out", laid)}) or append(self, name, rows, laid, **more))
+    writer, laid_out = Store._writer, {}
+    monkeypatch.setattr(Store, "_writer", lambda self, name, rows, as_laid=False: (
+        laid_out.setdefault(name, as_laid), writer(self, name, rows, as_laid))[1])
     load(spark, store, GOLDEN_LOG)
     assert laid_out["staging"] and not laid_out["traffic"]
 
