@@ -63,3 +63,10 @@ def test_given_lines(spark):
     rows = list(map(tuple, lines.collect()))
     got = sorted(map(tuple, jobs.remove_rotation_copies(spark, folder).collect()))
     assert got == without_copies(rows) and len(got) < len(rows)
+
+
+def test_files_are_compared_once(spark):
+    """Made-up lines.  Later steps must not repeat the comparison."""
+    lines = spark.createDataFrame(numbered(1, "/log-1", "ab") + numbered(1, "/log-2", "bc"), schemas.LINES)
+    plan = remove_rotation_copies(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Window" not in plan

@@ -88,8 +88,8 @@ def rotation_copies(lines: DataFrame) -> DataFrame:
     files = placed.groupBy("numproxy", "file_name").agg(F.min_by(start, "line_no").alias("start"), F.count("*").alias("size"))
     earlier = F.lag("file_name").over(Window.partitionBy("numproxy").orderBy("file_name"))
     # One row per file.
-    files = files.withColumn("earlier", earlier).where("earlier is not null").select(
-        F.col("numproxy").alias("proxy"), F.col("file_name").alias("file"), "earlier", "start", "size")
+    files = write_once(files.withColumn("earlier", earlier).where("earlier is not null").select(
+        F.col("numproxy").alias("proxy"), F.col("file_name").alias("file"), "earlier", "start", "size"), "file-starts")
     # A copied stretch begins with the file's first line.
     begins = placed.join(broadcast_if_small(files), (F.col("numproxy") == F.col("proxy")) & (F.col("file_name") == F.col("earlier"))
                          & (F.col("hash") == F.col("start.hash")) & (F.col("start.at") - F.col("at") <= F.col("size")))
@@ -110,8 +110,9 @@ def remove_rotation_copies(lines: DataFrame) -> DataFrame:
 
     Files are compared as given.  Lines must be the same to the last character;
     identical lines elsewhere stay, as does a proxy's first file."""
-    copies = rotation_copies(lines).select(
-        F.col("numproxy").alias("_proxy"), F.col("file_name").alias("_file"), "last_copied")
+    # At most one row per file; written, so that the files are compared only once.
+    copies = write_once(rotation_copies(lines).select(
+        F.col("numproxy").alias("_proxy"), F.col("file_name").alias("_file"), "last_copied"), "rotation-copies")
     matched = lines.join(broadcast_if_small(copies), (lines["numproxy"] == F.col("_proxy")) & (lines["file_name"] == F.col("_file")), "left")
     return matched.where(F.col("last_copied").isNull() | (F.col("line_no") > F.col("last_copied"))).select(
         *[lines[name] for name in lines.columns])
