@@ -80,3 +80,11 @@ def test_facts_are_shuffled_once_and_without_their_keys(spark, monkeypatch):
     shuffles = [line for line in plan.splitlines() if "Exchange " in line and "BroadcastExchange" not in line]
     assert len(shuffles) == 1 and "_key" not in shuffles[0]
     assert "rangepartitioning" not in plan  # it would read all facts twice
+
+
+def test_facts_are_dealt_without_matching_their_sites(spark):
+    facts, _ = _facts(spark)
+    facts = spark.createDataFrame(facts.collect(), facts.schema)
+    plan = rollups.rollups_of(facts)._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split(" Exchange ")
+    assert "RLIKE" in after and "RLIKE" not in before

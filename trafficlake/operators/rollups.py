@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlake import schemas
-from trafficlake.functions import hour_index, site_key, utc_day
+from trafficlake.functions import host_part, hour_index, site_key, utc_day
 
 USER_HOUR, SITE = 1, 2
 
-FACTS_PER_TASK = 500_000
+FACTS_PER_TASK = 200_000
 """Facts that one task summarises, about."""
 
 
@@ -89,31 +89,31 @@ def rollups_of(traffic: DataFrame) -> DataFrame:
     Equal to ``combine_rollups(rollup_user_hour(f), rollup_site(f))``, but the
     facts are shuffled once.  A task gets the facts of few days, so storing the rows
     needs no further shuffle, and their number bounds its memory.  The facts of a day
-    with many are dealt by hour and site key, so each group of either grain lies in
+    with many are dealt by hour and site, so each group of either grain lies in
     one task."""
-    hour, key = hour_index(F.col("date")), site_key(F.col("site"))
+    hour = hour_index(F.col("date"))
     facts = traffic.select("numproxy", "date", "site", "sizeinbytes", "login", "ipaddress", "httpstatus",
                            F.floor(hour / 24).alias("_day"))
     tasks, number = _tasks_of_days(facts)
     same_day = facts["numproxy"].eqNullSafe(tasks["_proxy"]) & facts["_day"].eqNullSafe(tasks["_day"])
-    part = F.when(F.col("_tasks") > 1, F.pmod(F.xxhash64(hour, key), "_tasks")).otherwise(0)
+    # Sites with the same key have the same last two labels, which are found faster.
+    labels = F.substring_index(host_part(F.col("site")), ".", -2)
+    part = F.when(F.col("_tasks") > 1, F.pmod(F.xxhash64(hour, labels), "_tasks")).otherwise(0)
     dealt = facts.join(F.broadcast(tasks), same_day).select(
         *[c for c in facts.columns if c != "_day"], (F.col("_first") + part).cast("int").alias("_task"))
-    user_hour, zero = F.col("par") == USER_HOUR, F.lit(0).cast("bigint")
-    # A generator keeps the hour and the key from being found once per grain.
-    placed = dealt.repartitionById(number, F.col("_task")).select(
-        "*", F.inline(F.array(F.struct(hour.alias("_hour"), key.alias("_key")))))
-    keyed = placed.select("*", F.explode(F.array(F.lit(USER_HOUR), F.lit(SITE))).alias("par")).select(
-        "_task", "numproxy", "_hour", "_key", "par", "date", "sizeinbytes",
-        F.when(~user_hour, F.col("site")).alias("_site"),
-        F.when(~user_hour, F.col("date")).alias("_date"),
-        F.when(user_hour, F.col("login")).otherwise(zero).alias("login"),
-        F.when(user_hour, F.col("ipaddress")).otherwise(zero).alias("ipaddress"),
-        F.when(user_hour, F.col("httpstatus")).alias("httpstatus"))
-    both = keyed.groupBy("_task", "numproxy", "_hour", "_key", "par", "_site", "_date", "login", "ipaddress", "httpstatus").agg(
+
+    def grain(par, time, name, login, ipaddress, httpstatus):
+        return F.struct(F.lit(par).alias("par"), time.cast(schemas.DATE_TYPE).alias("_time"), name.alias("_name"),
+                        login.alias("login"), ipaddress.alias("ipaddress"), httpstatus.alias("httpstatus"))
+    # Both grains share their columns, so that a group takes little memory.
+    zero, none = F.lit(0).cast("bigint"), F.lit(None).cast("bigint")
+    keyed = dealt.repartitionById(number, F.col("_task")).select("_task", "numproxy", "date", "sizeinbytes", F.inline(F.array(
+        grain(USER_HOUR, hour, site_key(F.col("site")), F.col("login"), F.col("ipaddress"), F.col("httpstatus")),
+        grain(SITE, F.col("date"), F.col("site"), zero, zero, none))))
+    both = keyed.groupBy("_task", "numproxy", "par", "_time", "_name", "login", "ipaddress", "httpstatus").agg(
         F.min("date").alias("date"), F.sum("sizeinbytes").alias("sizeinbytes"))
-    out = both.select("date", "login", "ipaddress", "sizeinbytes", F.col("_key").alias("site"),
-                      "httpstatus", "par", "numproxy")
+    site = F.when(F.col("par") == SITE, site_key(F.col("_name"))).otherwise(F.col("_name"))
+    out = both.select("date", "login", "ipaddress", "sizeinbytes", site.alias("site"), "httpstatus", "par", "numproxy")
     return out.withColumn("day", utc_day(F.col("date")))
 
 
