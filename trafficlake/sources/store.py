@@ -183,9 +183,10 @@ class Store:
         return (files.groupBy(*parts).agg(F.count("*").alias("_files"), F.sum("_rows").alias("_rows"))
                 .where(F.col("_files") > F.ceil(F.col("_rows") / ROWS_PER_FILE)))
 
-    def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace a whole table: small ones, or to create a store from an export."""
-        (self._writer(name, df).mode("overwrite")
+    def overwrite(self, name: str, df: DataFrame, laid_out: bool = False) -> None:
+        """Replace a whole table: small ones, or to create a store from an export.
+        For ``laid_out`` see ``append``."""
+        (self._writer(name, df, laid_out).mode("overwrite")
          .option("partitionOverwriteMode", "static").save(self.path(name)))
 
 
