@@ -32,6 +32,15 @@ def store(spark, scratch):
     return Store(spark, scratch + "/store")
 
 
+def test_a_load_for_one_proxy_leaves_other_summaries_alone(spark, store):
+    load(spark, store, GOLDEN_LOG, proxy=2)
+    load(spark, store, GOLDEN_LOG, proxy=1)
+    store.overwrite("quick_rollup", store.read("quick_rollup").withColumn("sizeinbytes", F.lit(7)).checkpoint())
+    IncrementalLoader(spark, store).run(lines_df(spark, GOLDEN_LOG, proxy=1), proxies=[1])
+    sizes = store.read("quick_rollup").groupBy("numproxy").agg(F.max("sizeinbytes"))
+    assert dict(sizes.collect())[2] == 7 and dict(sizes.collect())[1] > 7
+
+
 def test_first_load(spark, store):
     report = load(spark, store, GOLDEN_LOG)
     assert report.added == 6 and report.lines_read == 6

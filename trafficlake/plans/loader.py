@@ -163,10 +163,11 @@ class IncrementalLoader:
 
     # --- the whole run --------------------------------------------------
 
-    def run(self, lines: DataFrame, turns: DataFrame | None = None) -> LoadReport:
+    def run(self, lines: DataFrame, turns: DataFrame | None = None, proxies=None) -> LoadReport:
         """Load a batch of raw lines (``numproxy, file_name, line_no, value``,
         and for lines of live files ``file_key, offset``).  With ``turns``
-        (``file_name, turn``), the facts are those of loading file by file."""
+        (``file_name, turn``), the facts are those of loading file by file.  Summaries
+        are brought up to date for all proxies, or only for ``proxies``."""
         started = int(time.time())
         self.store.finish_rewrite()
         self.finish_held_batch()
@@ -180,7 +181,7 @@ class IncrementalLoader:
             appended, added = self.spark.createDataFrame([], schemas.TRAFFIC), {}
         # The newest staged request is stored now, if it was not before.
         marks |= {proxy: max(last, marks.get(proxy, last)) for proxy, last in staged.items()}
-        refresh_rollups(self.store, proxies=marks)
+        refresh_rollups(self.store, proxies=[p for p in marks if proxies is None or p in proxies])
         keep_watermarks(self.store, marks)
         for proxy, n in added.items():
             counts.setdefault(proxy, _zero_counts())["added"] = n
