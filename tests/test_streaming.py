@@ -197,6 +197,26 @@ def test_tail_reads_only_the_rest_of_a_log_copied_and_emptied(scratch):
     assert sorted(r[3] for r in poll()) == ["new 0", "old 2"]
 
 
+def test_tail_reads_a_long_append_in_several_tasks():
+    parts = LogTailReader({"path": "/logs/access.log"}).partitions({}, {"files": {"key": ["/logs/access.log", 50_000_000, True]}})
+    assert len(parts) == 3 and parts[-1].end == 50_000_000
+
+
+def test_tail_decodes_each_line_by_itself(scratch, monkeypatch):
+    """The bytes are made up: characters cut short, and lone carriage returns."""
+    monkeypatch.setattr("trafficlake.streaming.tail.BATCH_BYTES", 8)
+    lines = [b"a\xe2\x82", b"", b"\r", "\u043f\u0440\u0438\u0432\u0435\u0442".encode(), b"b\rc\r\r", b"\xff\x85d\x0c"]
+    path = f"{scratch}/access.log"
+    with open(path, "wb") as fh:
+        fh.write(b"\n".join(lines) + b"\nunfinished")
+    reader = LogTailReader({"path": path})
+    batches = [b for part in reader.partitions({}, reader.latestOffset()) for b in reader.read(part)]
+    assert len(batches) > 1
+    got = [(row["offset"], row["value"]) for b in batches for row in b.to_pylist()]
+    assert got == [(sum(len(x) + 1 for x in lines[:i]), line.removesuffix(b"\r").decode(errors="replace"))
+                   for i, line in enumerate(lines)]
+
+
 def test_tail_ranges_deliver_each_complete_line_once(scratch):
     path = scratch + "/t/proxy5/access.log"
     lines = [f"line {i} " + "x" * (i % 17) for i in range(200)] + ["crlf line\r", "", "last"]

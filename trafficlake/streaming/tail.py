@@ -27,6 +27,7 @@ import re
 import sys
 import zlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ PROXY_PATTERN = r"proxy(\d+)/[^/]*$"
 """The folder holding a file names its proxy, e.g. ``.../proxy4/access.log``."""
 
 TAIL_SCHEMA = "numproxy int, file_name string, offset bigint, value string, file_key string"
-RANGE_BYTES = 64 * 1024 * 1024
+RANGE_BYTES = 16 * 1024 * 1024
 """Appended bytes of one file read by one task."""
 
 ROTATION_MARK = re.compile(r"[-._](?=old$|.*\d)(?!.*\.(gz|bz2|xz|zst|lz4|lzma|zip|Z)$)")
@@ -189,19 +190,16 @@ class LogTailReader(DataSourceStreamReader):
                 fh.seek(pos - 1)
                 skipped = fh.readline()
                 pos = pos - 1 + len(skipped)
-            offsets, values, since = [], [], pos
             while pos < partition.end:
-                raw = fh.readline()
-                if not raw.endswith(b"\n"):
+                text = fh.read(min(BATCH_BYTES, partition.end - pos))
+                if not text.endswith(b"\n"):
+                    text += fh.readline()
+                ends = np.flatnonzero(np.frombuffer(text, np.uint8) == ord("\n")) + 1
+                if not len(ends):
                     break
-                offsets.append(pos)
-                values.append(raw[:-1].removesuffix(b"\r").decode("utf-8", errors="replace"))
-                pos += len(raw)
-                if pos - since >= BATCH_BYTES:
-                    yield batch(offsets, values)
-                    offsets, values, since = [], [], pos
-            if values:
-                yield batch(offsets, values)
+                values = text[:ends[-1] - 1].decode("utf-8", errors="replace").split("\n")
+                yield batch(pos + np.append(0, ends[:-1]), [value.removesuffix("\r") for value in values])
+                pos += len(text)
 
     def commit(self, end):
         pass
